@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-PLAY_ORDER = [
-    F.col("played_at").desc(),
-    F.col("name").asc_nulls_last(),
-    F.col("album_name").asc_nulls_last(),
-    F.col("artist_name").asc_nulls_last(),
-]
+
+def play_order() -> list:
+    """Newest first, then name, album and artist ascending, NULLs last."""
+    return [
+        F.col("played_at").desc(),
+        F.col("name").asc_nulls_last(),
+        F.col("album_name").asc_nulls_last(),
+        F.col("artist_name").asc_nulls_last(),
+    ]
 
 
 def plays_before_cursor(history: DataFrame, cursors: DataFrame, limit: int = 50) -> DataFrame:
@@ -48,7 +51,7 @@ def plays_before_cursor(history: DataFrame, cursors: DataFrame, limit: int = 50)
         (F.col("played_at") < F.col("upper"))
         & (F.col("lower").isNull() | (F.col("played_at") >= F.col("lower"))),
     )
-    per_interval = Window.partitionBy("user_id", "interval").orderBy(*PLAY_ORDER)
+    per_interval = Window.partitionBy("user_id", "interval").orderBy(*play_order())
     candidates = (
         in_interval.withColumn("_r", F.row_number().over(per_interval))
         .where(F.col("_r") <= limit)
@@ -57,7 +60,7 @@ def plays_before_cursor(history: DataFrame, cursors: DataFrame, limit: int = 50)
     # an interval's plays precede every cursor at or above its upper bound
     ranked_grid = grid.withColumn("_k", F.row_number().over(ordered))
     copied = candidates.join(F.broadcast(ranked_grid), F.col("_k") <= F.col("interval"))
-    per_slot = Window.partitionBy("user_id", "slot").orderBy(*PLAY_ORDER)
+    per_slot = Window.partitionBy("user_id", "slot").orderBy(*play_order())
     return (
         copied.withColumn("pos", F.row_number().over(per_slot))
         .where(F.col("pos") <= limit)

@@ -36,12 +36,15 @@ def filter_ok_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return page_ops.filter_ok_pages(_typed(spark, tables_dir))
 
 
-FILTER_OK_PAGES_SQL = """
-SELECT page_id, user_id, fetched_at AT TIME ZONE 'UTC' AS fetched_at,
-       CAST(json_array_length(body, '$.items') AS INTEGER) AS n_items
+# number of items of a valid body with an items array, else 0
+_ITEMS_SQL = """CASE WHEN body IS NOT NULL AND json_valid(body) THEN
+  CASE WHEN json_type(body, '$.items') = 'ARRAY' THEN json_array_length(body, '$.items') ELSE 0 END
+  ELSE 0 END"""
+
+FILTER_OK_PAGES_SQL = f"""
+SELECT page_id, user_id, fetched_at AT TIME ZONE 'UTC' AS fetched_at, CAST({_ITEMS_SQL} AS INTEGER) AS n_items
 FROM play_pages
-WHERE status = 200 AND body IS NOT NULL AND json_valid(body)
-  AND json_type(body, '$.items') = 'ARRAY' AND json_array_length(body, '$.items') > 0
+WHERE status = 200 AND {_ITEMS_SQL} > 0
 """
 
 
@@ -100,10 +103,9 @@ def fetch_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return page_ops.fetch_status_summary(_typed(spark, tables_dir))
 
 
-FETCH_STATUS_SUMMARY_SQL = """
+FETCH_STATUS_SUMMARY_SQL = f"""
 SELECT CAST(fetched_at AT TIME ZONE 'UTC' AS DATE) AS fetch_date, status, count(*) AS pages,
-       count(*) FILTER (WHERE body IS NOT NULL AND json_valid(body) AND json_type(body, '$.items') = 'ARRAY'
-                        AND json_array_length(body, '$.items') > 0) AS with_items,
+       count(*) FILTER (WHERE {_ITEMS_SQL} > 0) AS with_items,
        count(DISTINCT user_id) AS users
 FROM play_pages GROUP BY ALL
 """
