@@ -83,7 +83,8 @@ def build_outbox(
     the single template row chosen by ``template_text``; it enters the plan as a
     literal, so rendering is a per-row expression with no join.
     """
-    emails = listeners.select(F.col("id").alias("user_id"), F.trim("email").alias("to_email")).where(
+    address = F.regexp_replace("email", r"^\s+|\s+$", "")
+    emails = listeners.select(F.col("id").alias("user_id"), address.alias("to_email")).where(
         F.col("to_email").isNotNull() & (F.col("to_email") != "")
     )
     addressed = recaps.join(emails, "user_id", "inner")
