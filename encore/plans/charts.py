@@ -136,7 +136,7 @@ def approx_top_songs(
 
 
 # UTC Sunday closing the recap week of a play time (SQL form of week_end_of)
-_WEEK_END = (
+WEEK_END_SQL = (
     "(CAST((played_at - INTERVAL 1 MICROSECOND) AT TIME ZONE 'UTC' AS DATE)"
     " + CAST(7 - isodow(CAST((played_at - INTERVAL 1 MICROSECOND) AT TIME ZONE 'UTC' AS DATE)) % 7 AS INTEGER))"
 )
@@ -148,7 +148,7 @@ def week_end_of(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 WEEK_END_OF_SQL = f"""
-SELECT DISTINCT played_at AT TIME ZONE 'UTC' AS played_at, {_WEEK_END} AS week_end
+SELECT DISTINCT played_at AT TIME ZONE 'UTC' AS played_at, {WEEK_END_SQL} AS week_end
 FROM history WHERE played_at IS NOT NULL
 """
 
@@ -163,7 +163,7 @@ SELECT user_id, week_end,
        CAST(row_number() OVER (PARTITION BY user_id, week_end ORDER BY "count" DESC, artist_name ASC NULLS LAST)
             AS BIGINT) AS "rank",
        artist_name, "count"
-FROM (SELECT user_id, {_WEEK_END} AS week_end, artist_name, count(artist_name) AS "count"
+FROM (SELECT user_id, {WEEK_END_SQL} AS week_end, artist_name, count(artist_name) AS "count"
       FROM history WHERE played_at IS NOT NULL GROUP BY ALL) c
 QUALIFY "rank" <= 3
 """
@@ -179,7 +179,7 @@ SELECT user_id, week_end,
        CAST(row_number() OVER (PARTITION BY user_id, week_end ORDER BY "count" DESC, name ASC NULLS LAST,
                                     artist_name ASC NULLS LAST, album_name ASC NULLS LAST) AS BIGINT) AS "rank",
        name, artist_name, album_name, "count"
-FROM (SELECT user_id, {_WEEK_END} AS week_end, name, artist_name, album_name, count(name) AS "count"
+FROM (SELECT user_id, {WEEK_END_SQL} AS week_end, name, artist_name, album_name, count(name) AS "count"
       FROM history WHERE played_at IS NOT NULL GROUP BY ALL) c
 QUALIFY "rank" <= 3
 """

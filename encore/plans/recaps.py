@@ -57,12 +57,34 @@ def join_template(spark: SparkSession, tables_dir: str, name: str = d.TEMPLATE_N
     return recap.select_template(tables.templates(spark, tables_dir), name)
 
 
+JOIN_TEMPLATE_SQL = """
+SELECT name, template FROM templates WHERE name = 'wrapped_template'
+"""
+
+
 def template_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Template rows the renderer cannot use or that break the column limits."""
     use_utc(spark)
     return checks.template_problems(tables.templates(spark, tables_dir))
 
 
+TEMPLATE_CHECK_SQL = """
+WITH t AS (
+  SELECT name, template,
+    count(*) OVER (PARTITION BY name) AS n_same,
+    (length(template) - length(replace(template, '{% for item in wrapped %}', ''))) // 25 AS n_open,
+    (length(template) - length(replace(template, '{% endfor %}', ''))) // 12 AS n_close,
+    strpos(template, '{% for item in wrapped %}') < strpos(template, '{% endfor %}') AS ordered
+  FROM templates
+)
+SELECT name, template, 'name_too_long' AS problem FROM t WHERE length(name) > 256
+UNION ALL SELECT name, template, 'repeated_name' FROM t WHERE name IS NOT NULL AND n_same > 1
+UNION ALL SELECT name, template, 'loop_shape' FROM t
+  WHERE NOT coalesce(n_open = 1 AND n_close = 1 AND ordered, false)
+UNION ALL SELECT name, template, 'null_name' FROM t WHERE name IS NULL
+"""
+
+
 def recap_outbox(spark: SparkSession, tables_dir: str, as_of: str = d.RECAP_DATE, k: int = d.TOP_K) -> DataFrame:
     """One ready-to-send message per listener with an address for the recap date:
     user_id, time_added, from_email, to_email, subject, html."""
