@@ -35,9 +35,15 @@ def bad_played_at(text: Column | str) -> Column:
     return t.isNotNull() & parse_played_at(t).isNull()
 
 
+def _days(micros: Column) -> Column:
+    """Whole days since the epoch (floor), exactly: the remainder is taken off first."""
+    day = F.lit(MICROS_PER_DAY)
+    return ((micros - F.pmod(micros, day)) / day).cast("int")
+
+
 def utc_date(ts: Column | str) -> Column:
     """UTC calendar date of a timestamp."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / MICROS_PER_DAY).cast("int"))
+    return F.date_from_unix_date(_days(F.unix_micros(_col(ts))))
 
 
 def week_end_of(ts: Column | str) -> Column:
@@ -46,7 +52,7 @@ def week_end_of(ts: Column | str) -> Column:
     A play exactly at Sunday midnight closes the week ending that Sunday, so the
     day is taken one microsecond earlier and the next Sunday after it is the end.
     """
-    before = F.floor((F.unix_micros(_col(ts)) - 1) / MICROS_PER_DAY).cast("int")
+    before = _days(F.unix_micros(_col(ts)) - F.lit(1))
     return F.next_day(F.date_from_unix_date(before), "Sunday")
 
 

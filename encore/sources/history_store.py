@@ -32,24 +32,33 @@ def with_played_date(plays: DataFrame) -> DataFrame:
     return plays.select(*HISTORY_COLUMNS, utc_date("played_at").alias("played_date"))
 
 
-def write_history(plays: DataFrame, path: str, mode: str = "append") -> None:
-    """Write plays partitioned by played_date.
-
-    Range partitioning on (played_date, played_at) gives each task a contiguous
-    slice, so a day is written by few tasks into few large files instead of
-    every task writing a small file into every day, and a heavy day is split
-    across tasks rather than landing in one.
+def by_play_time(plays: DataFrame) -> DataFrame:
+    """Plays with played_date, range-partitioned on (played_date, played_at).
+
+    Each task then holds a contiguous slice of time, so a day is written by few
+    tasks into few large files instead of every task writing a small file into
+    every day, and a heavy day is split across tasks rather than landing in one.
+    Equal plays land in the same task, so de-duplication after this needs no
+    further shuffle.
     """
     dated = plays if "played_date" in plays.columns else with_played_date(plays)
+    return dated.repartitionByRange("played_date", "played_at")
+
+
+def _write_ranged(ranged: DataFrame, path: str, mode: str) -> None:
     (
-        dated.repartitionByRange("played_date", "played_at")
-        .write.mode(mode)
+        ranged.write.mode(mode)
         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         .partitionBy("played_date")
         .parquet(path)
     )
 
 
+def write_history(plays: DataFrame, path: str, mode: str = "append") -> None:
+    """Write plays partitioned by played_date (see ``by_play_time``)."""
+    _write_ranged(by_play_time(plays), path, mode)
+
+
 def read_history(spark: SparkSession, path: str) -> DataFrame | None:
     """The stored history at ``path``, or None when nothing was written there yet."""
     try:
@@ -143,6 +152,7 @@ def compact_history(history: DataFrame, snapshot_path: str) -> DataFrame:
     so no reader ever sees a half-written table; readers switch to it when this
     returns.
     """
-    distinct = history.select(*HISTORY_COLUMNS).dropDuplicates(HISTORY_COLUMNS)
-    write_history(distinct, snapshot_path, mode="errorifexists")
+    ranged = by_play_time(history.select(*HISTORY_COLUMNS))
+    distinct = ranged.dropDuplicates(HISTORY_COLUMNS + ["played_date"])
+    _write_ranged(distinct, snapshot_path, mode="errorifexists")
     return history.sparkSession.read.schema(STORED_HISTORY).parquet(snapshot_path)

@@ -21,19 +21,6 @@ def parsed_body(body: Column) -> Column:
     return F.from_json(body, PAGE_BODY, _PARSE_OPTIONS)
 
 
-def spread(pages: DataFrame) -> DataFrame:
-    """Give the parse at least one task per core.
-
-    Landed data normally arrives as many files and is already split finely;
-    only a scan with fewer splits than the cluster has cores (one large file)
-    is redistributed before the parse, which dominates the ingest's cost.
-    """
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < cores:
-        return pages.repartition(cores)
-    return pages
-
-
 def read_play_pages(pages: DataFrame) -> DataFrame:
     """Typed pages: one row per landed response, none dropped.
 
@@ -46,7 +33,7 @@ def read_play_pages(pages: DataFrame) -> DataFrame:
     optimizer pushes them below the projection and inlines the JSON parse into
     every predicate that refers to it, parsing each body several times.
     """
-    parsed = spread(pages).select("*", F.explode(F.array(parsed_body(F.col("body")))).alias("_parsed"))
+    parsed = pages.select("*", F.explode(F.array(parsed_body(F.col("body")))).alias("_parsed"))
     ok = F.col("body").isNotNull() & F.col(f"_parsed.{CORRUPT_FIELD}").isNull()
     return (
         parsed.withColumn("ok", ok)

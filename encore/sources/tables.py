@@ -17,6 +17,22 @@ DECLARED: dict[str, StructType] = {
 }
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan with costly per-row work at least one task per core.
+
+    Large tables arrive as many files and row groups and are already split
+    finely; then this does nothing. A table stored as fewer splits than the
+    cluster has cores is redistributed round-robin, so the work after the scan
+    is not left to a few tasks. Filters and column pruning still reach the scan
+    below the redistribution. Only worth it where the per-row work outweighs
+    the extra exchange: parsing response bodies, not counting plays.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One table of ``tables_dir``, read with its declared schema."""
     return spark.read.schema(DECLARED[name]).parquet(table_path(tables_dir, name))
@@ -27,7 +43,8 @@ def history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def play_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "play_pages")
+    """Landed responses; their bodies are parsed next, so the scan is spread."""
+    return spread(read_table(spark, tables_dir, "play_pages"))
 
 
 def listeners(spark: SparkSession, tables_dir: str) -> DataFrame:
