@@ -39,8 +39,9 @@ def check_users(listeners: DataFrame) -> DataFrame:
     email_too_long once per row with an address over 256 code points."""
     null_id = (
         listeners.where(F.col("id").isNull())
-        .limit(1)
-        .select(F.col("id").cast("bigint").alias("id"), F.lit("null_id").alias("violation"))
+        .groupBy(F.lit(None).cast("bigint").alias("id"))
+        .agg(F.count(F.lit(1)).alias("n"))
+        .select("id", F.lit("null_id").alias("violation"))
     )
     duplicate = (
         listeners.where(F.col("id").isNotNull())

@@ -7,9 +7,12 @@ scheduled recap date; ``run_weekly_recap`` is the whole chain as a writer.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from encore.operators import checks, recap, weekly
+from encore.operators import backfill, checks, recap, stored, weekly
 from encore.plans import defaults as d
 from encore.session import use_utc
 from encore.sources import tables
@@ -93,3 +96,23 @@ def recap_outbox(spark: SparkSession, tables_dir: str, as_of: str = d.RECAP_DATE
     template = recap.template_text(tables.templates(spark, tables_dir), d.TEMPLATE_NAME)
     recaps = weekly_recaps(history, listeners, as_of, k)
     return recap.build_outbox(recaps, listeners, template, d.SENDER, d.SUBJECT)
+
+
+def recap_drift(spark: SparkSession, tables_dir: str, k: int = d.TOP_K) -> DataFrame:
+    """Every stored weekly recap compared with the list recomputed from history
+    for its week: user_id, time_added, stored, recomputed, verdict."""
+    history = _history(spark, tables_dir)
+    recomputed = stored.recomputed_weeks(backfill.recap_backfill(history, k))
+    return stored.recap_drift(stored.parse_stored(tables.weekly_wrapped(spark, tables_dir)), recomputed)
+
+
+def stored_recap_outbox(spark: SparkSession, tables_dir: str, as_of: str = d.RECAP_DATE) -> DataFrame:
+    """Messages rendered from the recaps stored for one date, as the mail step
+    does: one per listener with an address whose stored rows agree."""
+    use_utc(spark)
+    rows = stored.parse_stored(tables.weekly_wrapped(spark, tables_dir)).where(
+        F.col("time_added") == F.lit(dt.date.fromisoformat(as_of))
+    )
+    template = recap.template_text(tables.templates(spark, tables_dir), d.TEMPLATE_NAME)
+    listeners = tables.listeners(spark, tables_dir)
+    return recap.build_outbox(stored.agreed_recaps(rows), listeners, template, d.SENDER, d.SUBJECT)
