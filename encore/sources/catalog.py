@@ -1,0 +1,37 @@
+"""Create the tables the jobs write, as catalog tables over a storage root.
+
+Parquet tables cannot enforce keys, NOT NULL or foreign keys; those are data
+checks (``encore.operators.checks``). A second call changes nothing.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+TABLE_DDL = {
+    "history": (
+        "user_id BIGINT, name STRING, played_at TIMESTAMP, album_name STRING, artist_name STRING, "
+        "played_date DATE",
+        "PARTITIONED BY (played_date)",
+    ),
+    "recaps": ("user_id BIGINT, recap STRING, time_added DATE", "PARTITIONED BY (time_added)"),
+    "listeners": ("id BIGINT, email STRING", ""),
+    "templates": ("name STRING, template STRING", ""),
+}
+
+
+def ensure_tables(spark: SparkSession, root: str, database: str | None = None) -> list[str]:
+    """Create history, recaps, listeners and templates under ``root`` if missing;
+    returns the table names."""
+    prefix = f"{database}." if database else ""
+    if database:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    names = []
+    for name, (columns, partitioning) in TABLE_DDL.items():
+        location = f"{root.rstrip('/')}/{name}"
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {prefix}{name} ({columns}) USING parquet "
+            f"{partitioning} LOCATION '{location}'"
+        )
+        names.append(f"{prefix}{name}")
+    return names
