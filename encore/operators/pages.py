@@ -86,10 +86,12 @@ def attach_play_columns(items: DataFrame) -> DataFrame:
     return items.select("*", *_play_columns(F.col("item")))
 
 
-def attach_user_id(typed: DataFrame) -> DataFrame:
-    """Every loadable item as a play, tagged with the page's listener."""
+def attach_user_id(typed: DataFrame, user_id: int | None = None) -> DataFrame:
+    """Every loadable item as a play, tagged with the page's listener, or with
+    ``user_id`` for a feed whose pages all belong to one listener."""
     good = classified_items(typed).where(F.col("reason").isNull())
-    return good.select("page_id", "pos", "user_id", *_play_columns(F.col("item")))
+    owner = F.col("user_id") if user_id is None else F.lit(user_id).cast("bigint").alias("user_id")
+    return good.select("page_id", "pos", owner, *_play_columns(F.col("item")))
 
 
 def project_plays(typed: DataFrame) -> DataFrame:

@@ -65,6 +65,20 @@ def select_template(templates: DataFrame, name: str) -> DataFrame:
     return chosen
 
 
+def join_user_email(recaps: DataFrame, listeners: DataFrame) -> DataFrame:
+    """recaps plus ``to_email``, the listener's address with surrounding white
+    space removed; NULL when the listener is unknown or has no usable address.
+
+    A left join on the listener id, left to the planner: the listener table
+    grows with the data, so no broadcast is forced.
+    """
+    address = F.regexp_replace("email", r"^\s+|\s+$", "")
+    emails = listeners.where(F.col("id").isNotNull()).select(
+        F.col("id").alias("user_id"), F.when(address != "", address).alias("to_email")
+    )
+    return recaps.join(emails, "user_id", "left")
+
+
 def template_text(templates: DataFrame, name: str) -> str:
     """The text of the one template named ``name`` (see ``select_template``)."""
     return select_template(templates, name).first()["template"]
@@ -83,11 +97,7 @@ def build_outbox(
     the single template row chosen by ``template_text``; it enters the plan as a
     literal, so rendering is a per-row expression with no join.
     """
-    address = F.regexp_replace("email", r"^\s+|\s+$", "")
-    emails = listeners.select(F.col("id").alias("user_id"), address.alias("to_email")).where(
-        F.col("to_email").isNotNull() & (F.col("to_email") != "")
-    )
-    addressed = recaps.join(emails, "user_id", "inner")
+    addressed = join_user_email(recaps, listeners).where(F.col("to_email").isNotNull())
     return addressed.select(
         "user_id",
         "time_added",

@@ -125,13 +125,23 @@ def new_plays(batch: DataFrame, existing: list[DataFrame]) -> DataFrame:
     return fresh.checkpoint()
 
 
-def append_history(batch: DataFrame, path: str, existing: list[DataFrame] | None = None) -> DataFrame:
+def append_history(
+    batch: DataFrame, path: str, existing: list[DataFrame] | None = None, skip_existing: bool = True
+) -> DataFrame:
     """Append the plays of ``batch`` that the table at ``path`` (and any other
     ``existing`` tables) does not already hold; return the rows appended.
 
     Existing files are never rewritten and an empty result writes nothing.
+    With ``skip_existing=False`` the batch is appended as it is, repeats
+    included, like a plain insert.
     """
     spark = batch.sparkSession
+    if not skip_existing:
+        checkpoint_root(spark)
+        rows = with_played_date(batch.select(*HISTORY_COLUMNS)).checkpoint()
+        if not rows.isEmpty():
+            write_history(rows, path, mode="append")
+        return rows
     tables = list(existing or [])
     stored = read_history(spark, path)
     if stored is not None:

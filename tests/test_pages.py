@@ -139,3 +139,9 @@ def test_typed_pages_keep_only_read_fields(spark):
         "track": {"name": "Song", "album": {"name": "Album"}, "artists": [{"name": "A"}]},
     }
     assert ts("2025-12-20 10:00").tzinfo is not None
+
+
+def test_one_listener_feed_tags_every_play(spark):
+    t = typed(spark, [(1, None, 200, body([item(), item(name="B")]))])
+    assert {r["user_id"] for r in ops.attach_user_id(t, user_id=1).collect()} == {1}
+    assert {r["user_id"] for r in ops.attach_user_id(t).collect()} == {None}

@@ -84,3 +84,10 @@ def test_outbox_skips_listeners_without_address(spark):
     rows = out.collect()
     assert [(r["user_id"], r["to_email"]) for r in rows] == [(1, "a@example.org")]
     assert rows[0]["html"] == "O&#39;Neil (3);Zoë (2);&lt;b&gt;&amp; (1);"
+
+
+def test_join_user_email_keeps_recaps_without_address(spark):
+    listeners = spark.createDataFrame([(1, "  "), (2, "b@example.org")], "id bigint, email string")
+    recaps = spark.createDataFrame([(1, "[]"), (2, "[]"), (999, "[]")], "user_id bigint, recap string")
+    got = {r["user_id"]: r["to_email"] for r in recap.join_user_email(recaps, listeners).collect()}
+    assert got == {1: None, 2: "b@example.org", 999: None}

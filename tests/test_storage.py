@@ -117,3 +117,19 @@ def test_ensure_tables_twice_changes_nothing(spark, scratch_dir):
     assert spark.table("encore_test.listeners").count() == 1
     for n in names:
         spark.sql(f"DROP TABLE {n}")
+
+
+def test_plain_append_keeps_repeats(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "history")
+    t = ts("2025-12-20 10:00")
+    rows = [(1, f"S{i}", t + dt.timedelta(minutes=i), "Al", "A") for i in range(47)]
+    rows += [(1, f"T{i}", t + dt.timedelta(hours=2, minutes=i), "Al", "B") for i in range(2)]
+    rows += [(1, "U", t + dt.timedelta(hours=3), "Al", "C")]
+    batch = history_df(spark, rows)
+    for _ in range(2):
+        history_store.append_history(batch, path, skip_existing=False)
+    stored = history_store.read_history(spark, path)
+    assert stored.count() == 100
+    counts = {r["artist_name"]: r["count"] for r in stored.groupBy("artist_name").count().collect()}
+    assert counts == {"A": 94, "B": 4, "C": 2}
+    assert history_store.append_history(batch, os.path.join(scratch_dir, "h2")).count() == 50
