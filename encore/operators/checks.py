@@ -11,15 +11,24 @@ MAX_NAME_CHARS = 256
 MAX_EMAIL_CHARS = 256
 
 
+def orphan_ids(df: DataFrame, listeners: DataFrame) -> DataFrame:
+    """Distinct non-NULL user_id values of ``df`` that are no listener id."""
+    ids = df.where(F.col("user_id").isNotNull()).select("user_id").distinct()
+    return ids.join(listeners.select(F.col("id").alias("user_id")), "user_id", "left_anti")
+
+
 def split_user_fk(df: DataFrame, listeners: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(valid, orphans): rows whose user_id is a listener id or NULL, and the rest.
 
-    A NULL foreign key passes, as in SQL.
+    A NULL foreign key passes, as in SQL. Validity is decided once per distinct
+    id, so the rows themselves only meet the (usually tiny) set of orphan ids:
+    a listener holding a large share of the rows is never funnelled through
+    one join partition with the whole listener table, and the planner can
+    broadcast the orphan ids at run time when they are few.
     """
-    ids = listeners.select(F.col("id").alias("user_id"))
-    known = df.join(ids, "user_id", "left_semi")
-    valid = known.unionByName(df.where(F.col("user_id").isNull()))
-    orphans = df.where(F.col("user_id").isNotNull()).join(ids, "user_id", "left_anti")
+    orphaned = orphan_ids(df, listeners)
+    valid = df.join(orphaned, "user_id", "left_anti")
+    orphans = df.join(orphaned, "user_id", "left_semi")
     return valid, orphans
 
 

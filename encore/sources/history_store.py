@@ -96,8 +96,18 @@ def _instant(value: dt.datetime | str) -> dt.datetime:
 
 
 def _touching(existing: DataFrame, dates: list, has_null: bool) -> DataFrame:
+    """Rows of ``existing`` on the given play dates (and undated rows if asked).
+
+    The date list prunes partitions of a stored table; the played_at range
+    around it also reaches the scan of a flat table as a pushed filter.
+    """
     dated = existing if "played_date" in existing.columns else with_played_date(existing)
-    cond = F.col("played_date").isin(dates) if dates else F.lit(False)
+    cond = F.lit(False)
+    if dates:
+        first = day_start(min(dates))
+        after_last = day_start(max(dates)) + dt.timedelta(days=1)
+        in_range = (F.col("played_at") >= F.lit(first)) & (F.col("played_at") < F.lit(after_last))
+        cond = in_range & F.col("played_date").isin(dates)
     if has_null:
         cond = cond | F.col("played_date").isNull()
     return dated.where(cond).select(*HISTORY_COLUMNS)
