@@ -26,16 +26,16 @@ def union_batches(**sources: DataFrame) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), tagged)
 
 
-def null_safe_match(left: DataFrame, right: DataFrame, columns: list[str]):
-    """Join condition equating every column, NULL matching NULL."""
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in columns])
-
-
 def plays_not_in(candidates: DataFrame, existing: DataFrame) -> DataFrame:
-    """Candidates equal in all five columns to no existing play (NULLs equal).
+    """Distinct candidates equal in all five columns to no existing play (NULLs equal).
 
-    The null-safe equalities are planned as ordinary equi-join keys, so this is
-    a hash or sort-merge anti join, never a nested loop.
+    A set difference computed as one grouped aggregation over both inputs:
+    grouping compares NULLs as equal, and the partial aggregation collapses
+    repeated rows on each side before the single shuffle, so even a play
+    copied millions of times in the table costs one row per map task.
     """
-    other = existing.select(*HISTORY_COLUMNS)
-    return candidates.join(other, null_safe_match(candidates, other, HISTORY_COLUMNS), "left_anti")
+    tagged = candidates.select(*HISTORY_COLUMNS, F.lit(1).alias("_new")).unionByName(
+        existing.select(*HISTORY_COLUMNS, F.lit(0).alias("_new"))
+    )
+    groups = tagged.groupBy(*HISTORY_COLUMNS).agg(F.min("_new").alias("_only_new"))
+    return groups.where(F.col("_only_new") == 1).select(*HISTORY_COLUMNS)

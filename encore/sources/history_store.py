@@ -38,11 +38,9 @@ def by_play_time(plays: DataFrame) -> DataFrame:
     Each task then holds a contiguous slice of time, so a day is written by few
     tasks into few large files instead of every task writing a small file into
     every day, and a heavy day is split across tasks rather than landing in one.
-    Equal plays land in the same task, so de-duplication after this needs no
-    further shuffle.
     """
     dated = plays if "played_date" in plays.columns else with_played_date(plays)
-    return dated.repartitionByRange("played_date", "played_at")
+    return dated.repartitionByRange("played_date", "played_at", "user_id")
 
 
 def _write_ranged(ranged: DataFrame, path: str, mode: str) -> None:
@@ -123,16 +121,21 @@ def new_plays(batch: DataFrame, existing: list[DataFrame]) -> DataFrame:
     """
     checkpoint_root(batch.sparkSession)
     candidates = with_played_date(batch.select(*HISTORY_COLUMNS).dropDuplicates(HISTORY_COLUMNS)).checkpoint()
+    candidate_rows = candidates.select(*HISTORY_COLUMNS)
     dates = [r["played_date"] for r in candidates.select("played_date").distinct().collect()]
     known = [d for d in dates if d is not None]
-    fresh = candidates
+    others = []
     for table in existing:
         if len(known) > MAX_PRUNED_DATES:
-            others = table.select(*HISTORY_COLUMNS)
+            others.append(table.select(*HISTORY_COLUMNS))
         else:
-            others = _touching(table, known, has_null=len(known) < len(dates))
-        fresh = plays_not_in(fresh, others)
-    return fresh.checkpoint()
+            others.append(_touching(table, known, has_null=len(known) < len(dates)))
+    if not others:
+        return candidates
+    held = others[0]
+    for more in others[1:]:
+        held = held.unionByName(more)
+    return with_played_date(plays_not_in(candidate_rows, held)).checkpoint()
 
 
 def append_history(
@@ -172,7 +175,7 @@ def compact_history(history: DataFrame, snapshot_path: str) -> DataFrame:
     so no reader ever sees a half-written table; readers switch to it when this
     returns.
     """
-    ranged = by_play_time(history.select(*HISTORY_COLUMNS))
-    distinct = ranged.dropDuplicates(HISTORY_COLUMNS + ["played_date"])
-    _write_ranged(distinct, snapshot_path, mode="errorifexists")
+    # de-duplicate first: its partial aggregation collapses copies map-side
+    distinct = history.select(*HISTORY_COLUMNS).dropDuplicates(HISTORY_COLUMNS)
+    write_history(distinct, snapshot_path, mode="errorifexists")
     return history.sparkSession.read.schema(STORED_HISTORY).parquet(snapshot_path)

@@ -12,11 +12,12 @@ def store_recaps(recaps: DataFrame, path: str) -> None:
 
     Dynamic partition overwrite replaces only the dates present in ``recaps``:
     re-running a date replaces that date and leaves every other date alone.
-    All listeners of one date must therefore be written together.
+    All listeners of one date must therefore be written together. Ranges of
+    (date, listener) spread one date's rows over many tasks and files.
     """
     (
         recaps.select("user_id", "recap", "time_added")
-        .repartition("time_added")
+        .repartitionByRange("time_added", "user_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("time_added")

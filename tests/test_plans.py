@@ -80,3 +80,15 @@ def test_stored_week_filter_prunes_partitions(spark, scratch_dir):
 def test_listeners_join_is_not_forced_to_broadcast(spark):
     plan = optimized(recaps.recap_outbox(spark, tables_dir("sf0.001")))
     assert "broadcast" not in plan.lower()
+
+
+def test_set_difference_collapses_copies_before_its_shuffle(spark):
+    from encore.operators.plays import plays_not_in
+    from tests.builders import history_df, ts
+
+    copies = history_df(spark, [(1, "S", ts("2025-12-20 10:00"), "Al", "A")] * 2000)
+    fresh = history_df(spark, [(1, "S", ts("2025-12-20 10:00"), "Al", "A"), (2, None, None, None, None)])
+    result = plays_not_in(fresh, copies)
+    assert [tuple(r) for r in result.collect()] == [(2, None, None, None, None)]
+    plan = executed(result)
+    assert plan.count("HashAggregate") >= 2 and "Exchange hashpartitioning" in plan
