@@ -27,3 +27,15 @@ def store_recaps(recaps: DataFrame, path: str) -> None:
 
 def read_recaps(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RECAPS).parquet(path)
+
+
+def store_outbox(outbox: DataFrame, path: str) -> None:
+    """Write ready-to-send messages partitioned by time_added; re-running a date
+    replaces that date's messages only."""
+    (
+        outbox.repartitionByRange("time_added", "user_id")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("time_added")
+        .parquet(path)
+    )

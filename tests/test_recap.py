@@ -91,3 +91,16 @@ def test_join_user_email_keeps_recaps_without_address(spark):
     recaps = spark.createDataFrame([(1, "[]"), (2, "[]"), (999, "[]")], "user_id bigint, recap string")
     got = {r["user_id"]: r["to_email"] for r in recap.join_user_email(recaps, listeners).collect()}
     assert got == {1: None, 2: "b@example.org", 999: None}
+
+
+def test_outbox_store_replaces_a_date(spark, scratch_dir):
+    import datetime as dt
+
+    from encore.sources.recap_store import store_outbox
+
+    schema = "user_id bigint, time_added date, from_email string, to_email string, subject string, html string"
+    day = dt.date(2025, 12, 21)
+    path = scratch_dir + "/outbox"
+    store_outbox(spark.createDataFrame([(1, day, "a", "b", "s", "x"), (2, day, "a", "c", "s", "y")], schema), path)
+    store_outbox(spark.createDataFrame([(1, day, "a", "b", "s", "z")], schema), path)
+    assert [r["html"] for r in spark.read.parquet(path).collect()] == ["z"]
