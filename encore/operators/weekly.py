@@ -93,39 +93,54 @@ def top_songs_per_user(history: DataFrame, as_of: dt.date | str, k: int = 3) ->
     )
 
 
-def _approx_top(keyed: DataFrame, k: int, max_items_tracked: int) -> DataFrame:
-    """Run the frequent-items sketch over a single ``key`` column."""
-    sketch = keyed.agg(
-        F.expr(f"approx_top_k(key, {int(k)}, {int(max_items_tracked)})").alias("top")
+def approx_top(
+    week: DataFrame, keys: list[str], k: int, max_items_tracked: int = 10_000, nominees: int = 50
+) -> DataFrame:
+    """The k most frequent key combinations of ``week`` with their counts.
+
+    A mergeable frequent-items sketch (``approx_top_k``) folds each task's rows
+    into at most ``max_items_tracked`` counters; only the sketches meet. Its
+    ``nominees`` best keys are then recounted exactly in one more pass: the
+    nominee list is bounded by that parameter, so it is broadcast, and a semi
+    join keeps just their rows. The returned counts are therefore exact, and the
+    ranking is right whenever the true top k are among the nominees, which the
+    sketch guarantees for heavy hitters far above its error of about
+    rows / max_items_tracked.
+    """
+    as_key = F.col(keys[0]) if len(keys) == 1 else F.to_json(F.struct(*keys), {"ignoreNullFields": "false"})
+    sketch = week.select(as_key.alias("_key")).agg(
+        F.expr(f"approx_top_k(_key, {int(nominees)}, {int(max_items_tracked)})").alias("top")
     )
-    return sketch.select(F.inline("top")).withColumnRenamed("item", "key")
+    items = sketch.select(F.inline("top")).select(F.col("item").alias("_key"))
+    if len(keys) == 1:
+        chosen = items.select(F.col("_key").alias(keys[0]))
+    else:
+        fields = ", ".join(f"{c} string" for c in keys)
+        parsed = F.from_json("_key", fields)
+        chosen = items.select(*[parsed[c].alias(c) for c in keys])
+    picked = F.broadcast(chosen).alias("_n")
+    match = None
+    for c in keys:
+        cond = week[c].eqNullSafe(F.col(f"_n.{c}"))
+        match = cond if match is None else match & cond
+    rows = week.join(picked, match, "left_semi")
+    counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("count"))
+    return rank_within(counts, [], keys, k).select(*keys, F.col("count").cast("double").alias("est_count"))
 
 
 def approx_top_artists(
     history: DataFrame, as_of: dt.date | str, k: int = 3, max_items_tracked: int = 10_000
 ) -> DataFrame:
-    """Approximate top-k artists of the week from a mergeable frequent-items sketch.
-
-    Each map task folds its rows into a sketch of at most ``max_items_tracked``
-    items and only the sketches are merged, so the cost does not grow with the
-    number of distinct artists. NULL artists are not counted.
-    """
+    """The week's k most played artists via a frequent-items sketch and an exact
+    recount of its nominees (see ``approx_top``). NULL artists are not counted."""
     week = filter_trailing_week(history, as_of).where(F.col("artist_name").isNotNull())
-    top = _approx_top(week.select(F.col("artist_name").alias("key")), k, max_items_tracked)
-    return top.select(F.col("key").alias("artist_name"), F.col("count").cast("double").alias("est_count"))
+    return approx_top(week.select(*ARTIST_KEYS), ARTIST_KEYS, k, max_items_tracked)
 
 
 def approx_top_songs(
     history: DataFrame, as_of: dt.date | str, k: int = 3, max_items_tracked: int = 10_000
 ) -> DataFrame:
-    """Approximate top-k songs of the week; songs with a NULL title are not counted."""
+    """The week's k most played songs (see ``approx_top``); songs with a NULL
+    title are not counted."""
     week = filter_trailing_week(history, as_of).where(F.col("name").isNotNull())
-    song = F.to_json(F.struct(*SONG_KEYS), {"ignoreNullFields": "false"})
-    top = _approx_top(week.select(song.alias("key")), k, max_items_tracked)
-    parsed = F.from_json("key", "name string, artist_name string, album_name string")
-    return top.select(
-        parsed["name"].alias("name"),
-        parsed["artist_name"].alias("artist_name"),
-        parsed["album_name"].alias("album_name"),
-        F.col("count").cast("double").alias("est_count"),
-    )
+    return approx_top(week.select(*SONG_KEYS), SONG_KEYS, k, max_items_tracked)

@@ -123,7 +123,8 @@ def test_approx_top_within_bounds(spark):
 
 
 def test_approx_top_songs_within_bounds(spark):
-    h = tables.history(spark, tables_dir("sf0.01"))
+    # sf0.1 holds more distinct songs in the week than the sketch tracks
+    h = tables.history(spark, tables_dir("sf0.1"))
     exact = {(r["name"], r["artist_name"], r["album_name"]): r["count"] for r in
              weekly.count_by_song(weekly.filter_trailing_week(h, AS_OF)).where(F.col("name").isNotNull()).collect()}
     c3 = sorted(exact.values(), reverse=True)[2]
@@ -131,3 +132,12 @@ def test_approx_top_songs_within_bounds(spark):
     for song, est in approx.items():
         assert exact[song] >= 0.99 * c3 and abs(est - exact[song]) <= 0.01 * exact[song]
     assert {s for s, c in exact.items() if c > 1.01 * c3} <= set(approx)
+
+
+def test_approx_top_with_a_tiny_sketch_still_ranks_heavy_hitters(spark):
+    t = ts("2025-12-20 10:00")
+    rows = [(1, "S", t, "Al", "Hot")] * 300 + [(1, "S", t, "Al", "Warm")] * 200 + [(1, "S", t, "Al", "Mild")] * 100
+    rows += [(1, "S", t, "Al", f"Tail{i}") for i in range(400)]
+    week = weekly.filter_trailing_week(history_df(spark, rows), AS_OF).select("artist_name")
+    got = [(r["artist_name"], r["est_count"]) for r in weekly.approx_top(week, ["artist_name"], 3, 64, 10).collect()]
+    assert sorted(got) == [("Hot", 300.0), ("Mild", 100.0), ("Warm", 200.0)]
