@@ -65,3 +65,49 @@ def start_week_counts(
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
+
+
+def start_weekly_top(
+    spark: SparkSession,
+    source_dir: str,
+    sink_path: str,
+    checkpoint_path: str,
+    k: int = 3,
+    lateness: str = "2 days",
+    path_glob: str | None = None,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Stream each closed week's per-listener top-k artists into ``sink_path``.
+
+    Ranking is not allowed on a stream, so the closed weeks' counts are ranked
+    inside ``foreachBatch``. A week closes in exactly one batch with all its
+    counts, so each batch ranks whole weeks. Every batch writes its own folder
+    (``batch_id=N``) in overwrite mode, so a replayed batch replaces itself.
+    """
+    from encore.operators.weekly import ARTIST_KEYS, rank_within
+
+    def rank_batch(batch, batch_id: int) -> None:
+        ranked = rank_within(batch, ["user_id", "week_end"], ARTIST_KEYS, k).select(
+            "user_id", "week_end", "rank", "artist_name", "count"
+        )
+        ranked.write.mode("overwrite").parquet(f"{sink_path}/batch_id={batch_id}")
+
+    reader = spark.readStream.schema(HISTORY)
+    if path_glob:
+        reader = reader.option("pathGlobFilter", path_glob)
+    writer = (
+        week_counts(reader.parquet(source_dir), lateness)
+        .writeStream.outputMode("append")
+        .foreachBatch(rank_batch)
+        .option("checkpointLocation", checkpoint_path)
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
+def read_weekly_top(spark: SparkSession, sink_path: str) -> DataFrame:
+    """The ranked weeks written by ``start_weekly_top``."""
+    schema = "user_id bigint, week_end date, rank bigint, artist_name string, count bigint"
+    return spark.read.schema(schema).parquet(sink_path).select(
+        "user_id", "week_end", "rank", "artist_name", "count"
+    )
