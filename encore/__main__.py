@@ -53,7 +53,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0
 
     params = dict(p.split("=", 1) for p in args.param)
-    for key in ("k", "slots", "step_ms", "limit"):
+    for key in ("k", "slots", "step_ms", "limit", "lookback_days"):
         if key in params:
             params[key] = int(params[key])
     spark = SparkSession.builder.appName(f"encore-{args.job}").getOrCreate()

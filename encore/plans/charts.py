@@ -7,6 +7,8 @@ tables as views (history, listeners); the tests compare the two.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from encore.functions.time import cursor_grid
@@ -203,11 +205,13 @@ def plays_before_cursor(
     slots: int = d.CURSOR_SLOTS,
     step_ms: int = d.CURSOR_STEP_MS,
     limit: int = d.PAGE_LIMIT,
+    lookback_days: int = d.CURSOR_LOOKBACK_DAYS,
 ) -> DataFrame:
     """For every listener and request cursor of a fetch run, the latest plays
     strictly before the cursor, newest first, as the service's pages show them."""
     history = _history(spark, tables_dir)
-    return cursors.plays_before_cursor(history, cursor_grid(spark, run_at, slots, step_ms), limit)
+    grid = cursor_grid(spark, run_at, slots, step_ms)
+    return cursors.plays_before_cursor(history, grid, limit, dt.timedelta(days=lookback_days))
 
 
 PLAYS_BEFORE_CURSOR_SQL = """
