@@ -8,6 +8,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# Cursors are broadcast and expanded per listener; a fetch run has a handful.
+MAX_CURSORS = 10_000
+
+
+def _checked_grid(cursors: DataFrame) -> list[tuple[int, int]]:
+    """The (slot, cursor_ms) pairs, refusing a grid too large to broadcast."""
+    rows = cursors.select("slot", "cursor_ms").limit(MAX_CURSORS + 1).collect()
+    if len(rows) > MAX_CURSORS:
+        raise ValueError(f"more than {MAX_CURSORS} cursors; a fetch run's grid is expected to be small")
+    return [(int(r["slot"]), int(r["cursor_ms"])) for r in rows]
+
+
 def play_order() -> list:
     """Newest first, then name, album and artist ascending, NULLs last."""
     return [
@@ -31,9 +43,9 @@ def plays_before_cursor(
     plays are read, limited to their ``limit`` latest, and appended after their
     recent ones at each cursor. The result is the same as without a look-back.
     """
+    grid = _checked_grid(cursors)
     if lookback is None:
         return ranked_before(history, cursors, limit)
-    grid = [(int(r["slot"]), int(r["cursor_ms"])) for r in cursors.select("slot", "cursor_ms").collect()]
     oldest = min(ms for _, ms in grid)
     start = F.timestamp_micros(F.lit(oldest * 1000 - int(lookback / dt.timedelta(microseconds=1))))
     plays = history.where(F.col("user_id").isNotNull() & F.col("played_at").isNotNull()).select(
