@@ -68,13 +68,16 @@ def select_template(templates: DataFrame, name: str) -> DataFrame:
 def join_user_email(recaps: DataFrame, listeners: DataFrame) -> DataFrame:
     """recaps plus ``to_email``, the listener's address with surrounding white
     space removed; NULL when the listener is unknown or has no usable address.
+    A listener row stored twice yields one address.
 
     A left join on the listener id, left to the planner: the listener table
     grows with the data, so no broadcast is forced.
     """
     address = F.regexp_replace("email", r"^\s+|\s+$", "")
-    emails = listeners.where(F.col("id").isNotNull()).select(
-        F.col("id").alias("user_id"), F.when(address != "", address).alias("to_email")
+    emails = (
+        listeners.where(F.col("id").isNotNull())
+        .select(F.col("id").alias("user_id"), F.when(address != "", address).alias("to_email"))
+        .distinct()
     )
     return recaps.join(emails, "user_id", "left")
 

@@ -104,3 +104,10 @@ def test_outbox_store_replaces_a_date(spark, scratch_dir):
     store_outbox(spark.createDataFrame([(1, day, "a", "b", "s", "x"), (2, day, "a", "c", "s", "y")], schema), path)
     store_outbox(spark.createDataFrame([(1, day, "a", "b", "s", "z")], schema), path)
     assert [r["html"] for r in spark.read.parquet(path).collect()] == ["z"]
+
+
+def test_repeated_listener_row_sends_one_message(spark):
+    listeners = spark.createDataFrame([(1, "a@example.org"), (1, "a@example.org ")], "id bigint, email string")
+    recaps = spark.createDataFrame([(1, "[]", None)], "user_id bigint, recap string, time_added date")
+    out = recap.build_outbox(recaps, listeners, "{% for item in wrapped %}{{item}}{% endfor %}", "me@example.org", "Hi")
+    assert out.count() == 1
