@@ -109,3 +109,14 @@ def test_weekly_top_stream_equals_backfill_on_closed_weeks(spark, scratch_dir):
     want = recap_backfill(h).where(closing <= F.lit(top))
     cols = ["user_id", "week_end", "rank", "artist_name", "count"]
     assert bag(got, cols) == bag(want, cols) and got.count() > 0
+
+
+def test_week_closes_exactly_at_lateness(spark, scratch_dir):
+    week_end = dt.date(2025, 12, 14)
+    inside = (1, "S", ts("2025-12-13 10:00"), "Al", "A")
+    for latest, closed in ((ts("2025-12-16 00:00"), True), (ts("2025-12-15 23:59:59.999"), False)):
+        case = os.path.join(scratch_dir, "closed" if closed else "open")
+        history_df(spark, [inside, (1, "S", latest, "Al", "B")]).coalesce(1).write.parquet(case + "/plays")
+        got = run_week_counts(spark, case + "/plays", case + "/sink", case + "/cp")
+        weeks = {r["week_end"] for r in got.collect()}
+        assert (week_end in weeks) == closed, latest
