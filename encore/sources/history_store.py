@@ -33,7 +33,7 @@ def with_played_date(plays: DataFrame) -> DataFrame:
 
 
 def by_play_time(plays: DataFrame) -> DataFrame:
-    """Plays with played_date, range-partitioned on (played_date, played_at).
+    """Plays with played_date, range-partitioned on (played_date, played_at, user_id).
 
     Each task then holds a contiguous slice of time, so a day is written by few
     tasks into few large files instead of every task writing a small file into
