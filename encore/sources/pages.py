@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 
 from encore.schemas import CORRUPT_FIELD, PAGE_BODY
 
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD}
+# Strict JSON: the reader's lenient defaults (single quotes, NaN) would pass
+# bodies that are not valid JSON.
+_PARSE_OPTIONS = {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": CORRUPT_FIELD,
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
 
 
 def parsed_body(body: Column) -> Column:
@@ -21,6 +28,24 @@ def parsed_body(body: Column) -> Column:
     return F.from_json(body, PAGE_BODY, _PARSE_OPTIONS)
 
 
+def valid_json(body: Column, read: Column) -> Column:
+    """Whether a body is one complete, valid JSON document.
+
+    A body the page parser read is valid JSON up to the end of its object; the
+    parser ignores what follows, so the object must also end the text. A body
+    the parser could not read may still be valid JSON of another shape (an
+    array, or fields of unexpected types); the general parser decides those
+    few. Text after a complete value is caught only when it does not end like a
+    JSON value.
+    """
+    ends_like_value = body.rlike(r'[}\]"0-9el]\s*$')
+    return (
+        F.when(body.isNull(), F.lit(False))
+        .when(read, body.rlike(r"}\s*$"))
+        .otherwise(F.try_parse_json(body).isNotNull() & ends_like_value)
+    )
+
+
 def read_play_pages(pages: DataFrame) -> DataFrame:
     """Typed pages: one row per landed response, none dropped.
 
@@ -34,10 +59,11 @@ def read_play_pages(pages: DataFrame) -> DataFrame:
     every predicate that refers to it, parsing each body several times.
     """
     parsed = pages.select("*", F.explode(F.array(parsed_body(F.col("body")))).alias("_parsed"))
-    ok = F.col("body").isNotNull() & F.col(f"_parsed.{CORRUPT_FIELD}").isNull()
+    read = F.col(f"_parsed.{CORRUPT_FIELD}").isNull()
     return (
-        parsed.withColumn("ok", ok)
-        .withColumn("items", F.when(F.col("ok"), F.col("_parsed.items")))
+        parsed.withColumn("_read", F.col("body").isNotNull() & read)
+        .withColumn("ok", valid_json(F.col("body"), F.col("_read")))
+        .withColumn("items", F.when(F.col("_read") & F.col("ok"), F.col("_parsed.items")))
         .withColumn("n_items", F.coalesce(F.size("items"), F.lit(0)))
-        .drop("_parsed")
+        .drop("_parsed", "_read")
     )

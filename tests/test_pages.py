@@ -145,3 +145,22 @@ def test_one_listener_feed_tags_every_play(spark):
     t = typed(spark, [(1, None, 200, body([item(), item(name="B")]))])
     assert {r["user_id"] for r in ops.attach_user_id(t, user_id=1).collect()} == {1}
     assert {r["user_id"] for r in ops.attach_user_id(t).collect()} == {None}
+
+
+def test_only_complete_valid_json_is_ok(spark):
+    # made-up bodies that are almost, or differently shaped, JSON
+    bodies = {
+        1: ('{"items":[]}', True),
+        2: ("{'items':[]}", False),
+        3: ('{"items":[], "x": NaN}', False),
+        4: ('{"items":[]} trailing', False),
+        5: ('{"items":[],}', False),
+        6: ("[1,2]", True),
+        7: ('"text"', True),
+        8: (' {"items":[]} \n', True),
+        9: ('{"items": 5}', True),
+    }
+    t = typed(spark, [(pid, 10, 200, text) for pid, (text, _) in bodies.items()])
+    got = {r["page_id"]: (r["ok"], r["items"]) for r in t.collect()}
+    assert {pid: ok for pid, (ok, _) in got.items()} == {pid: ok for pid, (_, ok) in bodies.items()}
+    assert got[1][1] == [] and got[6][1] is None and got[9][1] is None
