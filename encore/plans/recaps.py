@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.operators import backfill, checks, recap, stored, weekly
+from encore.plans.charts import TOP_ARTISTS_PER_USER_SQL
 from encore.plans import defaults as d
 from encore.session import use_utc
 from encore.sources import tables
@@ -98,6 +99,36 @@ def recap_outbox(spark: SparkSession, tables_dir: str, as_of: str = d.RECAP_DATE
     return recap.build_outbox(recaps, listeners, template, d.SENDER, d.SUBJECT)
 
 
+# HTML-escaped text of one recap entry, as the renderer writes {{item}}
+_ENTRY_SQL = (
+    "replace(replace(replace(replace(replace(coalesce(artist_name, '') || ' (' || \"count\" || ')', "
+    "'&', '&amp;'), '<', '&lt;'), '>', '&gt;'), '\"', '&quot;'), '''', '&#39;')"
+)
+
+RECAP_OUTBOX_SQL = f"""
+WITH lists AS ({TOP_ARTISTS_PER_USER_SQL}),
+shape AS (
+  SELECT regexp_extract(template, '(?s)^(.*?)[{{]% for item in wrapped %[}}](.*?)[{{]% endfor %[}}](.*)$', 1) AS head,
+         regexp_extract(template, '(?s)^(.*?)[{{]% for item in wrapped %[}}](.*?)[{{]% endfor %[}}](.*)$', 2) AS body,
+         regexp_extract(template, '(?s)^(.*?)[{{]% for item in wrapped %[}}](.*?)[{{]% endfor %[}}](.*)$', 3) AS tail
+  FROM templates WHERE name = 'wrapped_template'
+),
+addresses AS (
+  SELECT DISTINCT id AS user_id, regexp_replace(email, '^\\s+|\\s+$', '', 'g') AS to_email
+  FROM listeners WHERE id IS NOT NULL
+),
+pieces AS (
+  SELECT l.user_id, l."rank", replace(s.body, '{{{{item}}}}', {_ENTRY_SQL}) AS piece FROM lists l, shape s
+)
+SELECT a.user_id, DATE '2025-12-21' AS time_added, 'recaps@example.org' AS from_email, a.to_email,
+       'Your week in music' AS subject,
+       s.head || coalesce(string_agg(p.piece, '' ORDER BY p."rank"), '') || s.tail AS html
+FROM addresses a CROSS JOIN shape s LEFT JOIN pieces p ON p.user_id = a.user_id
+WHERE a.to_email IS NOT NULL AND a.to_email <> ''
+GROUP BY a.user_id, a.to_email, s.head, s.tail
+"""
+
+
 def recap_drift(spark: SparkSession, tables_dir: str, k: int = d.TOP_K) -> DataFrame:
     """Every stored weekly recap compared with the list recomputed from history
     for its week: user_id, time_added, stored, recomputed, verdict."""
