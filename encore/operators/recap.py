@@ -8,13 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.functions.recap_json import recap_from_json, recap_to_json
-from encore.functions.render import render_recap
+from encore.functions.render import LOOP_CLOSE, LOOP_OPEN, render_recap
 
 
 class TemplateLookupError(LookupError):
     """No template, or more than one, carries the requested name."""
 
 
+class TemplateShapeError(ValueError):
+    """The chosen template does not hold exactly one recap loop."""
+
+
 def collect_recap(ranked: DataFrame) -> DataFrame:
     """user_id, recap: each listener's ranked (artist_name, count) rows folded into
     one list in rank order. Lists hold at most k entries, so the fold is bounded;
@@ -83,8 +87,13 @@ def join_user_email(recaps: DataFrame, listeners: DataFrame) -> DataFrame:
 
 
 def template_text(templates: DataFrame, name: str) -> str:
-    """The text of the one template named ``name`` (see ``select_template``)."""
-    return select_template(templates, name).first()["template"]
+    """The text of the one template named ``name`` (see ``select_template``);
+    raises unless it holds exactly one loop, which the renderer needs."""
+    text = select_template(templates, name).first()["template"]
+    opens, closes = (text or "").count(LOOP_OPEN), (text or "").count(LOOP_CLOSE)
+    if opens != 1 or closes != 1 or text.index(LOOP_OPEN) > text.index(LOOP_CLOSE):
+        raise TemplateShapeError(f"template {name!r} must hold exactly one {LOOP_OPEN} ... {LOOP_CLOSE} loop")
+    return text
 
 
 def build_outbox(

@@ -111,3 +111,14 @@ def test_repeated_listener_row_sends_one_message(spark):
     recaps = spark.createDataFrame([(1, "[]", None)], "user_id bigint, recap string, time_added date")
     out = recap.build_outbox(recaps, listeners, "{% for item in wrapped %}{{item}}{% endfor %}", "me@example.org", "Hi")
     assert out.count() == 1
+
+
+def test_template_text_refuses_a_template_without_one_loop(spark):
+    t = spark.createDataFrame(
+        [("a", "<p>none</p>"), ("b", "{% for item in wrapped %}x{% endfor %}" * 2), ("c", "{% for item in wrapped %}x{% endfor %}")],
+        "name string, template string",
+    )
+    for name in ("a", "b"):
+        with pytest.raises(recap.TemplateShapeError):
+            recap.template_text(t, name)
+    assert recap.template_text(t, "c").startswith("{% for")
