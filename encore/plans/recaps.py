@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.operators import backfill, checks, recap, stored, weekly
-from encore.plans.charts import TOP_ARTISTS_PER_USER_SQL
+from encore.plans.charts import RECAP_BACKFILL_SQL, TOP_ARTISTS_PER_USER_SQL
 from encore.plans import defaults as d
 from encore.session import use_utc
 from encore.sources import tables
@@ -137,6 +137,35 @@ def recap_drift(spark: SparkSession, tables_dir: str, k: int = d.TOP_K) -> DataF
     return stored.recap_drift(stored.parse_stored(tables.weekly_wrapped(spark, tables_dir)), recomputed)
 
 
+_RECAP_LIST_TYPE = 'STRUCT(artist_name VARCHAR, "count" BIGINT)[]'
+
+RECAP_DRIFT_SQL = f"""
+WITH stored AS (
+  SELECT user_id, time_added, wrapped,
+         CASE WHEN wrapped IS NOT NULL AND json_valid(wrapped) AND json_type(wrapped) = 'ARRAY'
+              THEN from_json(wrapped, '[{{"artist_name":"VARCHAR","count":"BIGINT"}}]') END AS recap
+  FROM weekly_wrapped
+), recomputed AS (
+  SELECT user_id, week_end, list({{'artist_name': artist_name, 'count': "count"}} ORDER BY "rank") AS recomputed
+  FROM ({RECAP_BACKFILL_SQL}) b GROUP BY user_id, week_end
+), weeks AS (
+  SELECT DISTINCT time_added AS week_end FROM stored WHERE dayofweek(time_added) = 0
+), relevant AS (
+  SELECT r.* FROM recomputed r WHERE r.week_end IN (SELECT week_end FROM weeks)
+)
+SELECT coalesce(s.user_id, r.user_id) AS user_id, coalesce(s.time_added, r.week_end) AS time_added,
+       s.wrapped AS stored,
+       to_json(coalesce(r.recomputed, []::{_RECAP_LIST_TYPE})) AS recomputed,
+       CASE WHEN s.time_added IS NULL THEN 'missing'
+            WHEN s.recap IS NULL THEN 'unreadable'
+            WHEN dayofweek(s.time_added) <> 0 THEN 'not_sunday'
+            WHEN s.recap IS NOT DISTINCT FROM coalesce(r.recomputed, []::{_RECAP_LIST_TYPE}) THEN 'same'
+            ELSE 'different' END AS verdict
+FROM stored s FULL OUTER JOIN relevant r
+  ON s.user_id IS NOT DISTINCT FROM r.user_id AND s.time_added = r.week_end
+"""
+
+
 def stored_recap_outbox(spark: SparkSession, tables_dir: str, as_of: str = d.RECAP_DATE) -> DataFrame:
     """Messages rendered from the recaps stored for one date, as the mail step
     does: one per listener with an address whose stored rows agree."""
