@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.operators import backfill, checks, recap, stored, weekly
-from encore.plans.charts import RECAP_BACKFILL_SQL, TOP_ARTISTS_PER_USER_SQL
 from encore.plans import defaults as d
+from encore.plans.charts import RECAP_BACKFILL_SQL, TOP_ARTISTS_PER_USER_SQL
 from encore.session import use_utc
 from encore.sources import tables
 from encore.sources.recap_store import store_recaps
@@ -176,3 +176,35 @@ def stored_recap_outbox(spark: SparkSession, tables_dir: str, as_of: str = d.REC
     template = recap.template_text(tables.templates(spark, tables_dir), d.TEMPLATE_NAME)
     listeners = tables.listeners(spark, tables_dir)
     return recap.build_outbox(stored.agreed_recaps(rows), listeners, template, d.SENDER, d.SUBJECT)
+
+
+STORED_RECAP_OUTBOX_SQL = r"""
+WITH stored AS (
+  SELECT user_id, time_added,
+         CASE WHEN wrapped IS NOT NULL AND json_valid(wrapped) AND json_type(wrapped) = 'ARRAY'
+              THEN from_json(wrapped, '[{"artist_name":"VARCHAR","count":"BIGINT"}]') END AS recap
+  FROM weekly_wrapped WHERE time_added = DATE '2025-12-21'
+), agreed AS (
+  SELECT user_id, time_added, min(recap) AS recap FROM stored WHERE recap IS NOT NULL
+  GROUP BY user_id, time_added HAVING count(DISTINCT to_json(recap)) = 1
+), shape AS (
+  SELECT regexp_extract(template, '(?s)^(.*?)[{]% for item in wrapped %[}](.*?)[{]% endfor %[}](.*)$', 1) AS head, regexp_extract(template, '(?s)^(.*?)[{]% for item in wrapped %[}](.*?)[{]% endfor %[}](.*)$', 2) AS body,
+         regexp_extract(template, '(?s)^(.*?)[{]% for item in wrapped %[}](.*?)[{]% endfor %[}](.*)$', 3) AS tail
+  FROM templates WHERE name = 'wrapped_template'
+), addresses AS (
+  SELECT DISTINCT id AS user_id, regexp_replace(email, '^\s+|\s+$', '', 'g') AS to_email
+  FROM listeners WHERE id IS NOT NULL
+), pieces AS (
+  SELECT a.user_id, e.i, replace(s.body, '{{item}}',
+         replace(replace(replace(replace(replace(coalesce(e.v.artist_name, '') || ' (' || e.v."count" || ')',
+         '&', '&amp;'), '<', '&lt;'), '>', '&gt;'), '"', '&quot;'), '''', '&#39;')) AS piece
+  FROM agreed a, shape s, (SELECT user_id, unnest(recap) AS v, generate_subscripts(recap, 1) AS i FROM agreed) e
+  WHERE e.user_id = a.user_id
+)
+SELECT a.user_id, a.time_added, 'recaps@example.org' AS from_email, ad.to_email, 'Your week in music' AS subject,
+       s.head || coalesce(string_agg(p.piece, '' ORDER BY p.i), '') || s.tail AS html
+FROM agreed a JOIN addresses ad ON ad.user_id = a.user_id CROSS JOIN shape s
+LEFT JOIN pieces p ON p.user_id = a.user_id
+WHERE ad.to_email IS NOT NULL AND ad.to_email <> ''
+GROUP BY a.user_id, a.time_added, ad.to_email, s.head, s.tail
+"""
