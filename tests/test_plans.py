@@ -92,3 +92,13 @@ def test_set_difference_collapses_copies_before_its_shuffle(spark):
     assert [tuple(r) for r in result.collect()] == [(2, None, None, None, None)]
     plan = executed(result)
     assert plan.count("HashAggregate") >= 2 and "Exchange hashpartitioning" in plan
+
+
+def test_recap_fold_adds_no_shuffle(spark):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        ranked = executed(charts.top_artists_per_user(spark, tables_dir("sf0.001"))).count("Exchange hashpartitioning")
+        folded = executed(recaps.collect_recap(spark, tables_dir("sf0.001"))).count("Exchange hashpartitioning")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert folded == ranked == 2
