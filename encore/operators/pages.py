@@ -2,8 +2,9 @@
 
 A page is kept when its status is 200 and its body is valid JSON with a
 non-empty items array; repeated landings of one response are separate pages.
-Every step here is narrow (scan, parse, filter, explode, project) and fuses
-into one stage; only the de-duplication in ``transform_plays`` shuffles.
+The flattening steps are narrow (scan, parse, filter, explode, project) and
+fuse into one stage; only de-duplication and the summaries shuffle, after a
+partial aggregation.
 """
 
 from __future__ import annotations
