@@ -80,6 +80,14 @@ def document_sizes(spark: SparkSession, documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", "source", word_count(F.col("text")).alias("size")).checkpoint()
 
 
+def repeat_by_mix(spark: SparkSession, documents: DataFrame) -> DataFrame:
+    """``documents`` as the mix takes them: some once, some twice."""
+    sizes = document_sizes(spark, documents)
+    copies = mix_sources(sizes, source_targets(sizes)).groupBy("doc_id").agg(F.max("copies").alias("_copies"))
+    taken = documents.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+    return taken.select(*(documents[c] for c in documents.columns))
+
+
 def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of every document a mix of all sources takes, repeats counted."""
     sizes = document_sizes(spark, spark.read.parquet(table_path(tables_dir, "documents")))
