@@ -96,7 +96,7 @@ def top_products(queries: DataFrame, vectors: DataFrame, k: int = 10) -> DataFra
             for at in range(0, len(x), 256):
                 scores = (x[at : at + 256] @ y.T).astype(np.int64)
                 keys = scores * len(ids) + np.arange(len(ids))
-                keys[query_ids[at : at + 256, None] == ids] = np.iinfo(np.int64).min
+                keys[query_ids[at : at + 256, None] == ids] = -np.iinfo(np.int64).max
                 best = np.argpartition(-keys, min(k, len(ids)) - 1, axis=1)[:, :k]
                 rows = np.repeat(np.arange(len(scores)), best.shape[1])
                 found.append((query_ids[at + rows], ids[best.ravel()], scores[rows, best.ravel()]))
