@@ -12,6 +12,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,24 +50,29 @@ def _stretches(start: np.ndarray, document: np.ndarray, landmark: np.ndarray) ->
     return np.flatnonzero(np.append(True, (landmark[1:] != landmark[:-1]) | (document[1:] != document[:-1]) | (start[1:] != start[:-1] + 1))[: len(start)])
 
 
+def _recurs(spans: SpanHasher, first: np.ndarray, last: np.ndarray, landmark: np.ndarray) -> np.ndarray:
+    """Whether a stretch, given by its first and last window, has its landmark at several
+    places, so that it may repeat within itself."""
+    inside = np.arange(WINDOW - SHORT + 1)
+    places = []
+    for window, steps in ((first, inside), (last, inside[::-1])):
+        at = window[:, None] + steps
+        places.append(window + steps[(spans(at, at + SHORT) == landmark[:, None]).argmax(1)])
+    return places[0] != places[1]
+
+
 def _landmarks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches):
         _, _, spans, start, document, landmark = _windows(block)
         first = _stretches(start, document, landmark)
         rows = landmark_rows(block["doc_id"], document[first], landmark[first])
-        # a stretch that has its landmark at several places may repeat within itself
         last = np.append(first[1:], len(start))[: len(first)] - 1
-        inside = np.arange(WINDOW - SHORT + 1)
-        places = []
-        for window, steps in ((first, inside), (last, inside[::-1])):
-            at = start[window][:, None] + steps
-            places.append(start[window] + steps[(spans(at, at + SHORT) == landmark[window][:, None]).argmax(1)])
-        twice = landmark[first[places[0] != places[1]]]
+        twice = landmark[first[_recurs(spans, start[first], start[last], landmark[first])]]
         again = rows["again"].to_numpy(zero_copy_only=False) | np.isin(rows["landmark"].to_numpy().view(np.uint64), twice)
         yield rows.set_column(2, "again", pa.array(again))
 
 
-STRETCH = "landmark long, doc_id long, start long, bytes binary"
+STRETCH = "landmark long, doc_id long, start long, recurs boolean, bytes binary"
 
 
 def _shared_stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,12 +86,13 @@ def _shared_stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBa
         wanted = listed(block["shared"], document[first], landmark[first])
         first, last = first[wanted], last[wanted]
         begin, end = start[first], start[last] + WINDOW
+        recurs = _recurs(spans, begin, start[last], landmark[first])
         ids, within = block["doc_id"].to_numpy()[document[first]], begin - offsets[document[first]]
         order = np.lexsort((within, ids))  # of equal stretches the earliest stays
         order = order[np.sort(np.unique(spans(begin, end)[order] ^ landmark[first][order], return_index=True)[1])]
         raw = data.tobytes()
         texts = [raw[a:b] for a, b in zip(begin[order].tolist(), end[order].tolist(), strict=True)]
-        yield pa.RecordBatch.from_arrays([pa.array(landmark[first][order].view(np.int64)), pa.array(ids[order]), pa.array(within[order]), pa.array(texts, pa.binary())], ["landmark", "doc_id", "start", "bytes"])
+        yield pa.RecordBatch.from_arrays([pa.array(landmark[first][order].view(np.int64)), pa.array(ids[order]), pa.array(within[order]), pa.array(recurs[order]), pa.array(texts, pa.binary())], ["landmark", "doc_id", "start", "recurs", "bytes"])
 
 
 def _earliest(rows: pa.Table) -> pa.RecordBatch:
@@ -97,6 +104,20 @@ def _earliest(rows: pa.Table) -> pa.RecordBatch:
     data, offsets = text_bytes(texts)
     _, first = np.unique(SpanHasher(data)(offsets[:-1], offsets[1:]), return_index=True)
     rows = rows.take(pa.array(np.sort(first)))
+    # a stretch that is alone with its landmark, at one place, has nothing left to equal
+    _, number, count = np.unique(rows["landmark"].to_numpy(), return_inverse=True, return_counts=True)
+    alone = (count[number] == 1) & ~rows["recurs"].to_numpy()
+    single, rows = rows.filter(pa.array(alone)), rows.filter(pa.array(~alone))
+    begin = single["start"].to_numpy()
+    end = begin + pc.binary_length(single["bytes"]).to_numpy() - WINDOW + 1
+    done = [single["doc_id"].to_numpy(), begin, end]
+    if len(rows):
+        done = [np.concatenate(x) for x in zip(done, _compare(rows), strict=True)]
+    return pa.RecordBatch.from_arrays([pa.array(x) for x in done], ["doc_id", "start", "stop"])
+
+
+def _compare(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The same for stretches in the order of document and start, by their suffix array."""
     data, offsets = text_bytes(rows["bytes"].combine_chunks())
     sizes = np.diff(offsets)
     # a sign of its own after every stretch keeps repeats inside stretches
@@ -117,7 +138,7 @@ def _earliest(rows: pa.Table) -> pa.RecordBatch:
     begin, end = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
     row = number[begin]
     shift = rows["start"].to_numpy()[row] - bounds[row]
-    return pa.RecordBatch.from_arrays([pa.array(rows["doc_id"].to_numpy()[row]), pa.array(begin + shift), pa.array(end + shift)], ["doc_id", "start", "stop"])
+    return rows["doc_id"].to_numpy()[row], begin + shift, end + shift
 
 
 def _solve(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,7 +177,7 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
             data, offsets, _, start, document, landmark = _windows(block)
             fresh = np.zeros(len(data) + 1, np.int64)
             for column, step in (("starts", 1), ("stops", -1)):
-                owner = np.repeat(np.arange(len(block)), pa.compute.fill_null(pa.compute.list_value_length(block[column]), 0).to_numpy(zero_copy_only=False))
+                owner = np.repeat(np.arange(len(block)), pc.fill_null(pc.list_value_length(block[column]), 0).to_numpy(zero_copy_only=False))
                 np.add.at(fresh, block[column].flatten().to_numpy() + offsets[owner], step)
             repeated = listed(block["shared"], document, landmark) & (np.cumsum(fresh)[start] == 0)
             gone = covered(start[repeated], WINDOW, len(data))
