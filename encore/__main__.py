@@ -5,7 +5,7 @@
     python -m encore run recap_outbox --tables /data/tables --out /data/outbox --param as_of=2025-12-21
     python -m encore daily --landed /data/landing --listeners /data/tables/listeners.parquet \
         --history /data/history --quarantine /data/quarantine/2025-12-28
-    python -m encore weekly --history /data/history --listeners /data/tables/listeners.parquet \
+    python -m encore week --history /data/history --listeners /data/tables/listeners.parquet \
         --templates /data/tables/templates.parquet --recaps /data/recaps --outbox /data/outbox --as-of 2025-12-21
 """
 
@@ -34,16 +34,16 @@ def main(argv: list[str] | None = None) -> int:
     daily.add_argument("--listeners", required=True, help="listener table (Parquet)")
     daily.add_argument("--history", required=True, help="history table folder")
     daily.add_argument("--quarantine", required=True, help="folder for this run's set-aside rows")
-    weekly = sub.add_parser("weekly", help="store recaps and messages of one recap date")
-    weekly.add_argument("--history", required=True)
-    weekly.add_argument("--listeners", required=True)
-    weekly.add_argument("--templates", required=True)
-    weekly.add_argument("--recaps", required=True)
-    weekly.add_argument("--outbox", required=True)
-    weekly.add_argument("--as-of", required=True)
+    week = sub.add_parser("week", help="store recaps and messages of one recap date")
+    week.add_argument("--history", required=True)
+    week.add_argument("--listeners", required=True)
+    week.add_argument("--templates", required=True)
+    week.add_argument("--recaps", required=True)
+    week.add_argument("--outbox", required=True)
+    week.add_argument("--as-of", required=True)
     args = parser.parse_args(argv)
 
-    if args.command in ("daily", "weekly"):
+    if args.command in ("daily", "week"):
         return scheduled(args)
 
     if args.command == "list":
@@ -53,7 +53,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0
 
     params = dict(p.split("=", 1) for p in args.param)
-    for key in ("k", "slots", "step_ms", "limit", "lookback_days"):
+    for key in ("k", "slots", "step_ms", "limit"):
         if key in params:
             params[key] = int(params[key])
     spark = SparkSession.builder.appName(f"encore-{args.job}").getOrCreate()
@@ -77,7 +77,7 @@ def scheduled(args) -> int:
         print(f"loaded {run.rows_loaded} new plays; set-aside rows under {run.quarantine_path}")
     else:
         templates = spark.read.schema(schemas.TEMPLATES).parquet(args.templates)
-        run = jobs.run_weekly(spark, args.history, listeners, templates, args.recaps, args.outbox, args.as_of)
+        run = jobs.run_recaps(spark, args.history, listeners, templates, args.recaps, args.outbox, args.as_of)
         print(f"stored {run.recaps} recaps and {run.messages} messages for {args.as_of}")
     return 0
 

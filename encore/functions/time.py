@@ -12,7 +12,7 @@ MICROS_PER_DAY = 86_400_000_000
 
 # ISO-8601 instant: date, 'T', time with an optional fraction of up to six
 # digits, then 'Z' or a +hh:mm / -hh:mm offset.
-ISO_INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})$"
+ISO_INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.functions.time import week_end_of
-from encore.operators.weekly import ARTIST_KEYS, SONG_KEYS, count_by_artist, count_by_song, rank_within
+from encore.operators.week_charts import ARTIST_KEYS, SONG_KEYS, count_by_artist, count_by_song, rank_within
 
 
 def with_week_end(history: DataFrame) -> DataFrame:

@@ -2,24 +2,10 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-# Cursors are broadcast and expanded per listener; a fetch run has a handful.
-MAX_CURSORS = 10_000
-
-
-def _checked_grid(cursors: DataFrame) -> list[tuple[int, int]]:
-    """The (slot, cursor_ms) pairs, refusing a grid too large to broadcast."""
-    rows = cursors.select("slot", "cursor_ms").limit(MAX_CURSORS + 1).collect()
-    if len(rows) > MAX_CURSORS:
-        raise ValueError(f"more than {MAX_CURSORS} cursors; a fetch run's grid is expected to be small")
-    return [(int(r["slot"]), int(r["cursor_ms"])) for r in rows]
-
-
 def play_order() -> list:
     """Newest first, then name, album and artist ascending, NULLs last."""
     return [
@@ -30,67 +16,9 @@ def play_order() -> list:
     ]
 
 
-def plays_before_cursor(
-    history: DataFrame, cursors: DataFrame, limit: int = 50, lookback: dt.timedelta | None = None
-) -> DataFrame:
+def plays_before_cursor(history: DataFrame, cursors: DataFrame, limit: int = 50) -> DataFrame:
     """For every listener and cursor: the ``limit`` latest plays strictly before
-    the cursor, newest first, numbered ``pos`` 1..limit.
-
-    With ``lookback``, only plays from ``lookback`` before the oldest cursor
-    onwards are ranked for everyone (``ranked_before``). Older plays always
-    rank after those, so they are needed only by listeners with fewer than
-    ``limit`` recent plays before the oldest cursor. Only those listeners' older
-    plays are read, limited to their ``limit`` latest, and appended after their
-    recent ones at each cursor. The result is the same as without a look-back.
-    """
-    grid = _checked_grid(cursors)
-    if lookback is None:
-        return ranked_before(history, cursors, limit)
-    oldest = min(ms for _, ms in grid)
-    start = F.timestamp_micros(F.lit(oldest * 1000 - int(lookback / dt.timedelta(microseconds=1))))
-    plays = history.where(F.col("user_id").isNotNull() & F.col("played_at").isNotNull()).select(
-        "user_id", "played_at", "name", "album_name", "artist_name"
-    )
-    recent = plays.where(F.col("played_at") >= start)
-    recent_part = ranked_before(recent, cursors, limit)
-
-    before_oldest = recent.where(F.col("played_at") < F.timestamp_micros(F.lit(oldest * 1000)))
-    enough = before_oldest.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= limit)
-    short = plays.select("user_id").distinct().join(enough, "user_id", "left_anti")
-
-    per_user = Window.partitionBy("user_id").orderBy(*play_order())
-    older_top = (
-        plays.where(F.col("played_at") < start)
-        .join(short, "user_id", "left_semi")
-        .withColumn("_r", F.row_number().over(per_user))
-        .where(F.col("_r") <= limit)
-    )
-    # the grid is bounded by its own size, so it is spelled out as a literal array
-    slots = F.array(*[F.struct(F.lit(slot).alias("slot"), F.lit(ms).alias("cursor_ms")) for slot, ms in grid])
-    short_slots = short.select("user_id", F.inline(slots))
-    found = recent_part.groupBy("user_id", "slot").agg(F.count(F.lit(1)).alias("_m"))
-    offsets = short_slots.join(found, ["user_id", "slot"], "left").select(
-        "user_id", "slot", "cursor_ms", F.coalesce("_m", F.lit(0)).alias("_m")
-    )
-    older_part = (
-        offsets.join(older_top, "user_id")
-        .where(F.col("_r") <= F.lit(limit) - F.col("_m"))
-        .select(
-            "user_id",
-            F.col("slot").cast("int").alias("slot"),
-            F.col("cursor_ms").cast("bigint").alias("cursor_ms"),
-            (F.col("_m") + F.col("_r")).cast("int").alias("pos"),
-            "played_at",
-            "name",
-            "album_name",
-            "artist_name",
-        )
-    )
-    return recent_part.unionByName(older_part)
-
-
-def ranked_before(history: DataFrame, cursors: DataFrame, limit: int = 50) -> DataFrame:
-    """``plays_before_cursor`` over every play of ``history``.
+    the cursor, newest first, numbered ``pos`` 1..limit. History is read once.
 
     A naive plan joins every play to every cursor and ranks the copies. Here the
     cursors cut time into intervals: interval b holds the plays at or after

@@ -160,11 +160,11 @@ def fetch_status_summary(typed: DataFrame) -> DataFrame:
 
 def reject_summary(typed: DataFrame) -> DataFrame:
     """How many pages had a corrupt body and how many items each reason rejected."""
-    corrupt = corrupt_pages(typed).groupBy(F.lit(CORRUPT_BODY).alias("reason")).agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    items = reject_plays(typed).groupBy("reason").agg(F.count(F.lit(1)).alias("n"))
-    return corrupt.unionByName(items).where(F.col("n") > 0)
+    corrupt = (F.col("status") == 200) & ~F.col("ok")
+    kept = (F.col("status") == 200) & _with_items(typed)
+    reasons = F.when(corrupt, F.array(F.lit(CORRUPT_BODY))).when(kept, F.transform("items", reject_reason))
+    found = typed.select(F.explode(reasons).alias("reason")).where(F.col("reason").isNotNull())
+    return found.groupBy("reason").agg(F.count(F.lit(1)).alias("n"))
 
 
 def batch_row_count(typed: DataFrame) -> DataFrame:

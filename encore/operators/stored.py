@@ -1,4 +1,4 @@
-"""Recaps stored by earlier weekly runs: read them back, compare them with the
+"""Recaps stored by earlier week runs: read them back, compare them with the
 history, and render messages from them.
 
 Stored lists are JSON text made by older code: spaces after separators,
@@ -43,13 +43,13 @@ def recap_drift(stored: DataFrame, recomputed: DataFrame) -> DataFrame:
     stored: parse_stored output. recomputed: recomputed_weeks output. One row per
     stored row, plus one per recomputed (listener, week) of a stored week that
     has no stored row. verdict is the first that applies of:
-    unreadable (NULL or broken JSON), not_sunday (dated on a weekday),
-    missing (no stored row), same, different. A stored "[]" is the same as no
+    missing (no stored row), undated (no date to compare by), unreadable (NULL or broken JSON), not_sunday (dated on a weekday),
+    same, different. A stored "[]" is the same as no
     plays in that week.
     """
     weeks = stored.where(F.dayofweek("time_added") == 1).select(F.col("time_added").alias("week_end")).distinct()
     relevant = recomputed.join(weeks, "week_end", "left_semi")
-    s = stored.alias("s")
+    s = stored.withColumn("is_stored", F.lit(True)).alias("s")
     r = relevant.alias("r")
     joined = s.join(
         r,
@@ -58,7 +58,8 @@ def recap_drift(stored: DataFrame, recomputed: DataFrame) -> DataFrame:
     )
     recomputed_list = F.coalesce(F.col("r.recomputed"), F.array().cast(EMPTY_RECAP))
     verdict = (
-        F.when(F.col("s.time_added").isNull(), F.lit("missing"))
+        F.when(F.col("s.is_stored").isNull(), F.lit("missing"))
+        .when(F.col("s.time_added").isNull(), F.lit("undated"))
         .when(F.col("s.recap").isNull(), F.lit("unreadable"))
         .when(F.dayofweek("s.time_added") != 1, F.lit("not_sunday"))
         .when(F.col("s.recap") == recomputed_list, F.lit("same"))

@@ -1,4 +1,4 @@
-"""Weekly charts: the plays of a recap week, counted and ranked.
+"""Week charts: the plays of a recap week, counted and ranked.
 
 The recap week for ``as_of`` is (as_of - 7 days, as_of] at UTC midnights: a
 play at exactly the start is out, one at exactly the end is in, and a play with
@@ -93,52 +93,37 @@ def top_songs_per_user(history: DataFrame, as_of: dt.date | str, k: int = 3) ->
     )
 
 
-def approx_top(
-    week: DataFrame, keys: list[str], k: int, max_items_tracked: int = 10_000, nominees: int = 50
-) -> DataFrame:
-    """The k most frequent key combinations of ``week`` with their counts.
-
-    A mergeable frequent-items sketch (``approx_top_k``) folds each task's rows
-    into at most ``max_items_tracked`` counters; only the sketches meet. Its
-    ``nominees`` best keys are then recounted exactly in one more pass: the
-    nominee list is bounded by that parameter, so it is broadcast, and a semi
-    join keeps just their rows. The returned counts are therefore exact, and the
-    ranking is right whenever the true top k are among the nominees, which the
-    sketch guarantees for heavy hitters far above its error of about
-    rows / max_items_tracked.
+MAX_ITEMS_TRACKED = 200_000
+
+
+def approx_top(week: DataFrame, keys: list[str], k: int, max_items_tracked: int = MAX_ITEMS_TRACKED) -> DataFrame:
+    """The k most frequent key combinations of ``week`` with their estimated counts, in one scan.
+
+    A mergeable frequent-items sketch folds each task's rows into at most
+    ``max_items_tracked`` counters, and only the sketches meet. Counts are exact while there
+    are fewer distinct keys, and else off by no more than about rows / max_items_tracked.
     """
     as_key = F.col(keys[0]) if len(keys) == 1 else F.to_json(F.struct(*keys), {"ignoreNullFields": "false"})
     sketch = week.select(as_key.alias("_key")).agg(
-        F.expr(f"approx_top_k(_key, {int(nominees)}, {int(max_items_tracked)})").alias("top")
+        F.expr(f"approx_top_k(_key, {int(k)}, {int(max_items_tracked)})").alias("top")
     )
-    items = sketch.select(F.inline("top")).select(F.col("item").alias("_key"))
-    if len(keys) == 1:
-        chosen = items.select(F.col("_key").alias(keys[0]))
-    else:
-        fields = ", ".join(f"{c} string" for c in keys)
-        parsed = F.from_json("_key", fields)
-        chosen = items.select(*[parsed[c].alias(c) for c in keys])
-    picked = F.broadcast(chosen).alias("_n")
-    match = None
-    for c in keys:
-        cond = week[c].eqNullSafe(F.col(f"_n.{c}"))
-        match = cond if match is None else match & cond
-    rows = week.join(picked, match, "left_semi")
-    counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("count"))
-    return rank_within(counts, [], keys, k).select(*keys, F.col("count").cast("double").alias("est_count"))
+    items = sketch.select(F.inline("top"))
+    fields = F.from_json("item", ", ".join(f"{c} string" for c in keys)) if len(keys) > 1 else None
+    chosen = [F.col("item").alias(keys[0])] if fields is None else [fields[c].alias(c) for c in keys]
+    return items.select(*chosen, F.col("count").cast("double").alias("est_count"))
 
 
 def approx_top_artists(
-    history: DataFrame, as_of: dt.date | str, k: int = 3, max_items_tracked: int = 10_000
+    history: DataFrame, as_of: dt.date | str, k: int = 3, max_items_tracked: int = MAX_ITEMS_TRACKED
 ) -> DataFrame:
-    """The week's k most played artists via a frequent-items sketch and an exact
-    recount of its nominees (see ``approx_top``). NULL artists are not counted."""
+    """The week's k most played artists from a frequent-items sketch (see
+    ``approx_top``). NULL artists are not counted."""
     week = filter_trailing_week(history, as_of).where(F.col("artist_name").isNotNull())
     return approx_top(week.select(*ARTIST_KEYS), ARTIST_KEYS, k, max_items_tracked)
 
 
 def approx_top_songs(
-    history: DataFrame, as_of: dt.date | str, k: int = 3, max_items_tracked: int = 10_000
+    history: DataFrame, as_of: dt.date | str, k: int = 3, max_items_tracked: int = MAX_ITEMS_TRACKED
 ) -> DataFrame:
     """The week's k most played songs (see ``approx_top``); songs with a NULL
     title are not counted."""

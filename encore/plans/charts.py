@@ -1,4 +1,4 @@
-"""Jobs over the play history: weekly charts, backfills, cursor pages, checks.
+"""Jobs over the play history: week charts, backfills, cursor pages, checks.
 
 Each job takes (spark, tables_dir) plus keyword parameters with the scheduled
 defaults. The ``*_SQL`` constants state the same results in plain SQL over the
@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from encore.functions.time import cursor_grid
-from encore.operators import backfill, checks, cursors, plays, weekly
+from encore.operators import backfill, checks, cursors, plays, week_charts
 from encore.plans import defaults as d
 from encore.session import use_utc
 from encore.sources import tables
@@ -30,7 +30,7 @@ def _history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def filter_trailing_week(spark: SparkSession, tables_dir: str, as_of: str = d.RECAP_DATE) -> DataFrame:
     """Every play of the seven days ending at the recap date, repeats kept."""
-    return weekly.filter_trailing_week(_history(spark, tables_dir), as_of)
+    return week_charts.filter_trailing_week(_history(spark, tables_dir), as_of)
 
 
 FILTER_TRAILING_WEEK_SQL = f"""
@@ -41,7 +41,7 @@ FROM history WHERE {WEEK}
 
 def count_by_artist(spark: SparkSession, tables_dir: str, as_of: str = d.RECAP_DATE) -> DataFrame:
     """The week's plays per artist string over all listeners."""
-    return weekly.count_by_artist(weekly.filter_trailing_week(_history(spark, tables_dir), as_of))
+    return week_charts.count_by_artist(week_charts.filter_trailing_week(_history(spark, tables_dir), as_of))
 
 
 COUNT_BY_ARTIST_SQL = f"""
@@ -51,7 +51,7 @@ SELECT artist_name, count(artist_name) AS "count" FROM history WHERE {WEEK} GROU
 
 def count_by_song(spark: SparkSession, tables_dir: str, as_of: str = d.RECAP_DATE) -> DataFrame:
     """The week's plays per (title, artist string, album)."""
-    return weekly.count_by_song(weekly.filter_trailing_week(_history(spark, tables_dir), as_of))
+    return week_charts.count_by_song(week_charts.filter_trailing_week(_history(spark, tables_dir), as_of))
 
 
 COUNT_BY_SONG_SQL = f"""
@@ -62,7 +62,7 @@ FROM history WHERE {WEEK} GROUP BY name, artist_name, album_name
 
 def top_artists(spark: SparkSession, tables_dir: str, as_of: str = d.RECAP_DATE, k: int = d.TOP_K) -> DataFrame:
     """The week's most played artists over the whole table."""
-    return weekly.top_artists(_history(spark, tables_dir), as_of, k)
+    return week_charts.top_artists(_history(spark, tables_dir), as_of, k)
 
 
 TOP_ARTISTS_SQL = f"""
@@ -75,7 +75,7 @@ QUALIFY "rank" <= 3
 
 def top_songs(spark: SparkSession, tables_dir: str, as_of: str = d.RECAP_DATE, k: int = d.TOP_K) -> DataFrame:
     """The week's most played songs over the whole table."""
-    return weekly.top_songs(_history(spark, tables_dir), as_of, k)
+    return week_charts.top_songs(_history(spark, tables_dir), as_of, k)
 
 
 TOP_SONGS_SQL = f"""
@@ -91,7 +91,7 @@ def top_artists_per_user(
     spark: SparkSession, tables_dir: str, as_of: str = d.RECAP_DATE, k: int = d.TOP_K
 ) -> DataFrame:
     """Every listener's most played artists of the week, all listeners at once."""
-    return weekly.top_artists_per_user(_history(spark, tables_dir), as_of, k)
+    return week_charts.top_artists_per_user(_history(spark, tables_dir), as_of, k)
 
 
 TOP_ARTISTS_PER_USER_SQL = f"""
@@ -109,7 +109,7 @@ def top_songs_per_user(
     spark: SparkSession, tables_dir: str, as_of: str = d.RECAP_DATE, k: int = d.TOP_K
 ) -> DataFrame:
     """Every listener's most played songs of the week, all listeners at once."""
-    return weekly.top_songs_per_user(_history(spark, tables_dir), as_of, k)
+    return week_charts.top_songs_per_user(_history(spark, tables_dir), as_of, k)
 
 
 TOP_SONGS_PER_USER_SQL = f"""
@@ -127,14 +127,14 @@ def approx_top_artists(
     spark: SparkSession, tables_dir: str, as_of: str = d.RECAP_DATE, k: int = d.TOP_K
 ) -> DataFrame:
     """The week's most played artists, estimated with a mergeable sketch."""
-    return weekly.approx_top_artists(_history(spark, tables_dir), as_of, k)
+    return week_charts.approx_top_artists(_history(spark, tables_dir), as_of, k)
 
 
 def approx_top_songs(
     spark: SparkSession, tables_dir: str, as_of: str = d.RECAP_DATE, k: int = d.TOP_K
 ) -> DataFrame:
     """The week's most played songs, estimated with a mergeable sketch."""
-    return weekly.approx_top_songs(_history(spark, tables_dir), as_of, k)
+    return week_charts.approx_top_songs(_history(spark, tables_dir), as_of, k)
 
 
 # UTC Sunday closing the recap week of a play time (SQL form of week_end_of)
@@ -205,13 +205,12 @@ def plays_before_cursor(
     slots: int = d.CURSOR_SLOTS,
     step_ms: int = d.CURSOR_STEP_MS,
     limit: int = d.PAGE_LIMIT,
-    lookback_days: int = d.CURSOR_LOOKBACK_DAYS,
 ) -> DataFrame:
     """For every listener and request cursor of a fetch run, the latest plays
     strictly before the cursor, newest first, as the service's pages show them."""
     history = _history(spark, tables_dir)
     grid = cursor_grid(spark, run_at, slots, step_ms)
-    return cursors.plays_before_cursor(history, grid, limit, dt.timedelta(days=lookback_days))
+    return cursors.plays_before_cursor(history, grid, limit)
 
 
 PLAYS_BEFORE_CURSOR_SQL = """

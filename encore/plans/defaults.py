@@ -1,6 +1,6 @@
 """Default parameters of the scheduled jobs over the landed data."""
 
-# Sunday closing the recap week the weekly job reports on.
+# Sunday closing the recap week the week job reports on.
 RECAP_DATE = "2025-12-21"
 # The earlier Sunday whose recap is stored before it.
 PREVIOUS_RECAP_DATE = "2025-12-14"
@@ -10,9 +10,6 @@ CURSOR_SLOTS = 12
 # The fetch client steps its cursor back by this many milliseconds per request.
 CURSOR_STEP_MS = 7200
 PAGE_LIMIT = 50
-# Plays this many days before the oldest cursor are ranked for every listener;
-# older plays are read only for listeners with too few recent ones.
-CURSOR_LOOKBACK_DAYS = 28
 TOP_K = 3
 # Time range read back by the partition-pruned history scan, [start, end) UTC.
 SCAN_START = "2025-12-01T00:00:00+00:00"

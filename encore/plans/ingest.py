@@ -5,7 +5,7 @@ parse (declared schema) -> keep status-200 pages with items -> flatten items
 -> append only plays history does not hold, partitioned by played_date.
 
 Bodies are parsed once: the typed pages, without the raw body text, are
-checkpointed and every later step (quarantine, counts, plays) reads them.
+stored and every later step (quarantine, counts, plays) reads them.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from encore.operators import checks, pages as page_ops
 from encore.schemas import PLAY_PAGES
-from encore.session import checkpoint_root
+from encore.session import work_path
 from encore.sources import history_store
 from encore.sources.pages import read_play_pages
 
@@ -34,10 +34,12 @@ class IngestRun:
 
 
 def parse_once(landed: DataFrame) -> DataFrame:
-    """Typed pages with the body replaced by its length, checkpointed."""
-    checkpoint_root(landed.sparkSession)
+    """Typed pages with the body replaced by its length, stored as Parquet, so that later
+    steps read only the columns they use."""
+    spark, path = landed.sparkSession, work_path(landed.sparkSession, "typed-pages")
     typed = read_play_pages(landed).withColumn("body_chars", F.char_length("body")).drop("body")
-    return typed.checkpoint()
+    typed.write.parquet(path)
+    return spark.read.schema(typed.schema).parquet(path)
 
 
 def quarantine(typed: DataFrame, path: str) -> None:
@@ -65,7 +67,7 @@ def ingest_pages(
     """
     typed = parse_once(landed)
     quarantine(typed, quarantine_path)
-    candidates = page_ops.transform_plays(typed)
+    candidates = page_ops.transform_plays(typed).checkpoint()
     valid, _ = checks.split_user_fk(candidates, listeners)
     orphans = checks.orphan_user_ids(candidates, listeners)
     orphans.write.mode("overwrite").parquet(f"{quarantine_path}/orphan_users")

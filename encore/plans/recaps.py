@@ -1,8 +1,8 @@
-"""The weekly recap: ranked charts -> ordered lists -> JSON -> dated, stored
+"""The week recap: ranked charts -> ordered lists -> JSON -> dated, stored
 recaps -> one rendered message per listener with an address.
 
 Each ``(spark, tables_dir)`` function is one step of that chain for the
-scheduled recap date; ``run_weekly_recap`` is the whole chain as a writer.
+scheduled recap date; ``run_recaps_recap`` is the whole chain as a writer.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.operators import backfill, checks, recap, stored, weekly
+from encore.operators import backfill, checks, recap, stored, week_charts
 from encore.plans import defaults as d
 from encore.plans.charts import RECAP_BACKFILL_SQL, TOP_ARTISTS_PER_USER_SQL
 from encore.session import use_utc
@@ -27,7 +27,7 @@ def _history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def collect_recap(spark: SparkSession, tables_dir: str, as_of: str = d.RECAP_DATE, k: int = d.TOP_K) -> DataFrame:
     """Each listener's ranked top artists of the week as one ordered list."""
-    return recap.collect_recap(weekly.top_artists_per_user(_history(spark, tables_dir), as_of, k))
+    return recap.collect_recap(week_charts.top_artists_per_user(_history(spark, tables_dir), as_of, k))
 
 
 def recap_to_json(spark: SparkSession, tables_dir: str, as_of: str = d.RECAP_DATE, k: int = d.TOP_K) -> DataFrame:
@@ -40,19 +40,19 @@ def stamp_time_added(spark: SparkSession, tables_dir: str, as_of: str = d.RECAP_
     return recap.stamp_time_added(recap_to_json(spark, tables_dir, as_of, k), as_of)
 
 
-def weekly_recaps(
+def week_recaps(
     history: DataFrame, listeners: DataFrame, as_of: str, k: int = d.TOP_K
 ) -> DataFrame:
     """user_id, recap (JSON text), time_added for every listener of the recap date."""
-    lists = recap.collect_recap(weekly.top_artists_per_user(history, as_of, k))
+    lists = recap.collect_recap(week_charts.top_artists_per_user(history, as_of, k))
     return recap.recaps_for_listeners(lists, listeners, as_of)
 
 
-def run_weekly_recap(
+def run_recaps_recap(
     history: DataFrame, listeners: DataFrame, as_of: str, recaps_path: str, k: int = d.TOP_K
 ) -> None:
     """Compute and store the recaps of one date, replacing an earlier run of that date."""
-    store_recaps(weekly_recaps(history, listeners, as_of, k), recaps_path)
+    store_recaps(week_recaps(history, listeners, as_of, k), recaps_path)
 
 
 def join_template(spark: SparkSession, tables_dir: str, name: str = d.TEMPLATE_NAME) -> DataFrame:
@@ -95,7 +95,7 @@ def recap_outbox(spark: SparkSession, tables_dir: str, as_of: str = d.RECAP_DATE
     history = _history(spark, tables_dir)
     listeners = tables.listeners(spark, tables_dir)
     template = recap.template_text(tables.templates(spark, tables_dir), d.TEMPLATE_NAME)
-    recaps = weekly_recaps(history, listeners, as_of, k)
+    recaps = week_recaps(history, listeners, as_of, k)
     return recap.build_outbox(recaps, listeners, template, d.SENDER, d.SUBJECT)
 
 
@@ -130,7 +130,7 @@ GROUP BY a.user_id, a.to_email, s.head, s.tail
 
 
 def recap_drift(spark: SparkSession, tables_dir: str, k: int = d.TOP_K) -> DataFrame:
-    """Every stored weekly recap compared with the list recomputed from history
+    """Every stored week recap compared with the list recomputed from history
     for its week: user_id, time_added, stored, recomputed, verdict."""
     history = _history(spark, tables_dir)
     recomputed = stored.recomputed_weeks(backfill.recap_backfill(history, k))

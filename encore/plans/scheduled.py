@@ -1,9 +1,9 @@
 """The two scheduled jobs end to end, writing to their tables.
 
 daily:  landed responses -> history (idempotent append) plus quarantine.
-weekly: history -> recaps of one date (replacing that date) -> messages of
+week: history -> recaps of one date (replacing that date) -> messages of
         that date rendered from the stored recaps (replacing that date).
-Ingest must finish before the weekly job of the same Sunday starts.
+Ingest must finish before the week job of the same Sunday starts.
 """
 
 from __future__ import annotations
@@ -16,15 +16,14 @@ from pyspark.sql import functions as F
 from encore.operators import recap
 from encore.plans import defaults as d
 from encore.plans.ingest import IngestRun, ingest_pages
-from encore.plans.recaps import weekly_recaps
+from encore.plans.recaps import week_recaps
 from encore.session import use_utc
 from encore.sources import history_store
 from encore.sources.recap_store import read_recaps, store_outbox, store_recaps
-from encore.sources.tables import spread
 
 
 @dataclass
-class WeeklyRun:
+class RecapRun:
     recaps: int
     messages: int
 
@@ -38,10 +37,10 @@ def run_daily(
 ) -> IngestRun:
     """Load one batch of landed responses into the history table at ``history_path``."""
     use_utc(spark)
-    return ingest_pages(spread(landed), listeners, history_path, quarantine_path)
+    return ingest_pages(landed, listeners, history_path, quarantine_path)
 
 
-def run_weekly(
+def run_recaps(
     spark: SparkSession,
     history_path: str,
     listeners: DataFrame,
@@ -52,7 +51,7 @@ def run_weekly(
     k: int = d.TOP_K,
     sender: str = d.SENDER,
     subject: str = d.SUBJECT,
-) -> WeeklyRun:
+) -> RecapRun:
     """Store the recaps of ``as_of`` for every listener, then the messages rendered
     from what was stored. Re-running a date replaces that date in both tables."""
     use_utc(spark)
@@ -60,9 +59,9 @@ def run_weekly(
     history = history_store.read_history(spark, history_path)
     if history is None:
         raise FileNotFoundError(f"no history table at {history_path}")
-    store_recaps(weekly_recaps(history, listeners, as_of, k), recaps_path)
+    store_recaps(week_recaps(history, listeners, as_of, k), recaps_path)
     stored = read_recaps(spark, recaps_path).where(F.col("time_added") == F.lit(as_of).cast("date"))
     outbox = recap.build_outbox(stored, listeners, template, sender, subject)
-    store_outbox(outbox, outbox_path)
+    store_outbox(outbox, outbox_path, as_of)
     sent = spark.read.parquet(outbox_path).where(F.col("time_added") == F.lit(as_of).cast("date"))
-    return WeeklyRun(recaps=stored.count(), messages=sent.count())
+    return RecapRun(recaps=stored.count(), messages=sent.count())

@@ -62,13 +62,10 @@ PLAY_ITEM = T.StructType(
     ]
 )
 
-CORRUPT_FIELD = "_corrupt_record"
-
 # A response body; the extra field receives the text of a body that is not valid JSON.
 PAGE_BODY = T.StructType(
     [
         T.StructField("items", T.ArrayType(PLAY_ITEM)),
-        T.StructField(CORRUPT_FIELD, T.StringType()),
     ]
 )
 

@@ -18,13 +18,15 @@ def use_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the setting is absent (a local session, as in tests) a fresh folder is
-    made and registered, so ``DataFrame.checkpoint()`` works either way.
+    A local session without the setting gets a fresh folder. A cluster is refused one, as its
+    executors would each write to a disk of their own.
     """
     sc = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
     if not root:
         if sc.getCheckpointDir() is None:
+            if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+                raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
             sc.setCheckpointDir(tempfile.mkdtemp(prefix="encore-checkpoints-"))
         root = sc.getCheckpointDir()
     elif sc.getCheckpointDir() is None:

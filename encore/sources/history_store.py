@@ -22,10 +22,6 @@ from encore.session import checkpoint_root
 # Rows per output file; a day's partition of a large table is split into files of this size.
 MAX_RECORDS_PER_FILE = 5_000_000
 
-# Above this many distinct play dates in one batch, the batch is checked
-# against the whole table instead of a list of touched partitions.
-MAX_PRUNED_DATES = 5_000
-
 
 def with_played_date(plays: DataFrame) -> DataFrame:
     """The five play columns plus ``played_date``, the UTC date of played_at."""
@@ -107,7 +103,7 @@ def _touching(existing: DataFrame, dates: list, has_null: bool) -> DataFrame:
         in_range = (F.col("played_at") >= F.lit(first)) & (F.col("played_at") < F.lit(after_last))
         cond = in_range & F.col("played_date").isin(dates)
     if has_null:
-        cond = cond | F.col("played_date").isNull()
+        cond = cond | F.col("played_at").isNull()  # unlike the derived date, this reaches the scan
     return dated.where(cond).select(*HISTORY_COLUMNS)
 
 
@@ -126,10 +122,7 @@ def new_plays(batch: DataFrame, existing: list[DataFrame]) -> DataFrame:
     known = [d for d in dates if d is not None]
     others = []
     for table in existing:
-        if len(known) > MAX_PRUNED_DATES:
-            others.append(table.select(*HISTORY_COLUMNS))
-        else:
-            others.append(_touching(table, known, has_null=len(known) < len(dates)))
+        others.append(_touching(table, known, has_null=len(known) < len(dates)))
     if not others:
         return candidates
     held = others[0]

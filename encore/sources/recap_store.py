@@ -1,8 +1,9 @@
-"""Stored weekly recaps, one partition per recap date."""
+"""Stored week recaps, one partition per recap date."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from encore.schemas import RECAPS
 
@@ -29,13 +30,9 @@ def read_recaps(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RECAPS).parquet(path)
 
 
-def store_outbox(outbox: DataFrame, path: str) -> None:
-    """Write ready-to-send messages partitioned by time_added; re-running a date
-    replaces that date's messages only."""
-    (
-        outbox.repartitionByRange("time_added", "user_id")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("time_added")
-        .parquet(path)
-    )
+def store_outbox(outbox: DataFrame, path: str, date: str) -> None:
+    """Write the ready-to-send messages of one date, in place of any stored for it before.
+
+    A date without messages is left with none, so a re-run never leaves old ones to be sent."""
+    messages = outbox.where(F.col("time_added") == F.lit(date).cast("date")).drop("time_added")
+    messages.repartitionByRange("user_id").write.mode("overwrite").parquet(f"{path}/time_added={date}")

@@ -1 +1 @@
-"""Structured Streaming jobs: incremental ingest and weekly counts as weeks close."""
+"""Structured Streaming jobs: incremental ingest and week counts as weeks close."""

@@ -1,4 +1,4 @@
-"""Weekly per-listener artist counts from a stream of plays, each week emitted
+"""Week per-listener artist counts from a stream of plays, each week emitted
 once it has closed.
 
 A week is (d - 7 days, d] for a Sunday d at UTC midnight. Spark's tumbling
@@ -41,22 +41,18 @@ def week_counts(plays: DataFrame, lateness: str = "2 days") -> DataFrame:
 
 def start_week_counts(
     spark: SparkSession,
-    source_dir: str,
+    source: str,
     sink_path: str,
     checkpoint_path: str,
     lateness: str = "2 days",
-    path_glob: str | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Stream history files from ``source_dir`` into a Parquet table of closed-week counts.
+    """Stream history files from ``source`` (a folder or pattern) into a Parquet table of closed-week counts.
 
     The file sink and the checkpoint together make every closed week appear in
     the sink exactly once, across stops and restarts.
     """
-    reader = spark.readStream.schema(HISTORY)
-    if path_glob:
-        reader = reader.option("pathGlobFilter", path_glob)
-    counts = week_counts(reader.parquet(source_dir), lateness)
+    counts = week_counts(spark.readStream.schema(HISTORY).parquet(source), lateness)
     writer = (
         counts.writeStream.outputMode("append")
         .format("parquet")
@@ -67,14 +63,13 @@ def start_week_counts(
     return writer.start()
 
 
-def start_weekly_top(
+def start_week_tops(
     spark: SparkSession,
-    source_dir: str,
+    source: str,
     sink_path: str,
     checkpoint_path: str,
     k: int = 3,
     lateness: str = "2 days",
-    path_glob: str | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Stream each closed week's per-listener top-k artists into ``sink_path``.
@@ -84,7 +79,7 @@ def start_weekly_top(
     counts, so each batch ranks whole weeks. Every batch writes its own folder
     (``batch_id=N``) in overwrite mode, so a replayed batch replaces itself.
     """
-    from encore.operators.weekly import ARTIST_KEYS, rank_within
+    from encore.operators.week_charts import ARTIST_KEYS, rank_within
 
     def rank_batch(batch, batch_id: int) -> None:
         ranked = rank_within(batch, ["user_id", "week_end"], ARTIST_KEYS, k).select(
@@ -92,11 +87,8 @@ def start_weekly_top(
         )
         ranked.write.mode("overwrite").parquet(f"{sink_path}/batch_id={batch_id}")
 
-    reader = spark.readStream.schema(HISTORY)
-    if path_glob:
-        reader = reader.option("pathGlobFilter", path_glob)
     writer = (
-        week_counts(reader.parquet(source_dir), lateness)
+        week_counts(spark.readStream.schema(HISTORY).parquet(source), lateness)
         .writeStream.outputMode("append")
         .foreachBatch(rank_batch)
         .option("checkpointLocation", checkpoint_path)
@@ -105,8 +97,8 @@ def start_weekly_top(
     return writer.start()
 
 
-def read_weekly_top(spark: SparkSession, sink_path: str) -> DataFrame:
-    """The ranked weeks written by ``start_weekly_top``."""
+def read_week_tops(spark: SparkSession, sink_path: str) -> DataFrame:
+    """The ranked weeks written by ``start_week_tops``."""
     schema = "user_id bigint, week_end date, rank bigint, artist_name string, count bigint"
     return spark.read.schema(schema).parquet(sink_path).select(
         "user_id", "week_end", "rank", "artist_name", "count"

@@ -42,8 +42,6 @@ def test_matches_brute_force_on_tables(spark):
         grid = cursor_grid(spark, "2025-12-28T00:00:00+00:00", 12, step)
         want = bag(brute_force(h, grid, 50))
         assert bag(plays_before_cursor(h, grid, 50)) == want
-        for days in (0, 2, 28):
-            assert bag(plays_before_cursor(h, grid, 50, dt.timedelta(days=days))) == want, days
 
 
 def test_dense_listener_ties_and_repeats(spark):
@@ -62,7 +60,5 @@ def test_dense_listener_ties_and_repeats(spark):
     grid = cursor_grid(spark, "2025-12-28T00:00:00+00:00", 12, 3_600_000)
     got = plays_before_cursor(h, grid, 20)
     assert bag(got) == bag(brute_force(h, grid, 20))
-    for minutes in (0, 30, 200, 5000):
-        assert bag(plays_before_cursor(h, grid, 20, dt.timedelta(minutes=minutes))) == bag(got), minutes
     assert got.where(F.col("user_id") == 2).count() == 12
     assert got.where(F.col("user_id").isNull() | (F.col("user_id") == 3)).count() == 0

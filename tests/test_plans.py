@@ -48,15 +48,20 @@ def test_week_scan_reads_only_needed_columns(spark):
 def test_cursor_pages_limit_before_each_shuffle(spark):
     plan = executed(charts.plays_before_cursor(spark, tables_dir("sf0.001")))
     assert plan.count("WindowGroupLimit") >= 4
+    assert plan.count("FileScan parquet") == 1
     assert "CartesianProduct" not in plan
 
 
+# the parse with the page schema; others are only reached for bodies of another shape
+PAGE_PARSE = "from_json(ArrayType(StructType(StructField(items"
+
+
 def test_each_body_is_parsed_once(spark):
-    for job in (landing.transform_plays, landing.filter_ok_pages, landing.batch_row_count, landing.fetch_status_summary):
+    for job in (landing.transform_plays, landing.filter_ok_pages, landing.batch_row_count, landing.fetch_status_summary, landing.reject_summary):
         df = job(spark, tables_dir("sf0.001"))
-        assert optimized(df).count("from_json(") == 1, job.__name__
+        assert optimized(df).count(PAGE_PARSE) == 1, job.__name__
     typed = read_play_pages(tables.play_pages(spark, tables_dir("sf0.001")))
-    assert optimized(page_ops.corrupt_pages(typed)).count("from_json(") == 1
+    assert optimized(page_ops.corrupt_pages(typed)).count(PAGE_PARSE) == 1
 
 
 def test_stored_scan_prunes_partitions(spark, scratch_dir):
@@ -68,12 +73,12 @@ def test_stored_scan_prunes_partitions(spark, scratch_dir):
 
 
 def test_stored_week_filter_prunes_partitions(spark, scratch_dir):
-    from encore.operators import weekly
+    from encore.operators import week_charts
 
     path = scratch_dir + "/store"
     history_store.write_history(tables.history(spark, tables_dir("sf0.001")), path)
     stored = history_store.read_history(spark, path)
-    plan = executed(weekly.top_artists_per_user(stored, "2025-12-21"))
+    plan = executed(week_charts.top_artists_per_user(stored, "2025-12-21"))
     assert "PartitionFilters: [isnotnull(played_date" in plan
 
 

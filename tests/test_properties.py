@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from encore.functions.time import parse_played_at, utc_date, week_end_of
-from encore.operators import weekly
+from encore.operators import week_charts
 from encore.sources import tables
 from tests.conftest import tables_dir
 
@@ -54,7 +54,7 @@ def test_iso_instants_parse_like_python(spark, parts):
 
 def test_rankings_do_not_depend_on_input_order_or_partitioning(spark):
     h = tables.history(spark, tables_dir("sf0.01"))
-    base = Counter(tuple(r) for r in weekly.top_artists_per_user(h, "2025-12-21").collect())
+    base = Counter(tuple(r) for r in week_charts.top_artists_per_user(h, "2025-12-21").collect())
     shuffled = h.repartition(13, F.rand(seed=7)).orderBy(F.rand(seed=3))
-    again = Counter(tuple(r) for r in weekly.top_artists_per_user(shuffled, "2025-12-21").collect())
+    again = Counter(tuple(r) for r in week_charts.top_artists_per_user(shuffled, "2025-12-21").collect())
     assert base == again

@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from encore.functions.render import render_recap
-from encore.operators import checks, recap, weekly
-from encore.plans.recaps import weekly_recaps
+from encore.operators import checks, recap, week_charts
+from encore.plans.recaps import week_recaps
 from encore.sources import tables
 from tests.builders import history_df, ts
 from tests.conftest import tables_dir
@@ -24,14 +24,14 @@ def awkward_history(spark):
 
 
 def test_collect_recap_orders_by_rank(spark):
-    lists = recap.collect_recap(weekly.top_artists_per_user(awkward_history(spark), AS_OF))
+    lists = recap.collect_recap(week_charts.top_artists_per_user(awkward_history(spark), AS_OF))
     got = {r["user_id"]: [tuple(e) for e in r["recap"]] for r in lists.collect()}
     assert got == {1: [("O'Neil", 3), ("Zoë", 2), ("<b>&", 1)], 2: [("Solo", 1)]}
 
 
 def test_recap_json_round_trips_awkward_names(spark):
     h = history_df(spark, [(1, "S", ts("2025-12-20 10:00"), "Al", None), (1, "S", ts("2025-12-20 10:00"), "Al", "Zoë")])
-    lists = recap.collect_recap(weekly.top_artists_per_user(h, AS_OF))
+    lists = recap.collect_recap(week_charts.top_artists_per_user(h, AS_OF))
     text = recap.recap_json(lists).first()["recap_json"]
     assert json.loads(text) == [{"artist_name": "Zoë", "count": 1}, {"artist_name": None, "count": 0}]
     stamped = recap.stamp_time_added(recap.recap_json(lists), AS_OF).first()
@@ -40,7 +40,7 @@ def test_recap_json_round_trips_awkward_names(spark):
 
 def test_idle_listeners_get_empty_recaps(spark):
     listeners = spark.createDataFrame([(1, "a@example.org"), (3, None)], "id bigint, email string")
-    got = {r["user_id"]: json.loads(r["recap"]) for r in weekly_recaps(awkward_history(spark), listeners, AS_OF).collect()}
+    got = {r["user_id"]: json.loads(r["recap"]) for r in week_recaps(awkward_history(spark), listeners, AS_OF).collect()}
     assert got[3] == [] and [e["artist_name"] for e in got[1]] == ["O'Neil", "Zoë", "<b>&"]
     assert 2 not in got
 
@@ -79,7 +79,7 @@ def test_render_repeats_loop_body_and_escapes(spark):
 
 def test_outbox_skips_listeners_without_address(spark):
     listeners = spark.createDataFrame([(1, " a@example.org\t"), (2, None)], "id bigint, email string")
-    recaps = weekly_recaps(awkward_history(spark), listeners, AS_OF)
+    recaps = week_recaps(awkward_history(spark), listeners, AS_OF)
     out = recap.build_outbox(recaps, listeners, "{% for item in wrapped %}{{item}};{% endfor %}", "me@example.org", "Hi")
     rows = out.collect()
     assert [(r["user_id"], r["to_email"]) for r in rows] == [(1, "a@example.org")]
@@ -101,9 +101,11 @@ def test_outbox_store_replaces_a_date(spark, scratch_dir):
     schema = "user_id bigint, time_added date, from_email string, to_email string, subject string, html string"
     day = dt.date(2025, 12, 21)
     path = scratch_dir + "/outbox"
-    store_outbox(spark.createDataFrame([(1, day, "a", "b", "s", "x"), (2, day, "a", "c", "s", "y")], schema), path)
-    store_outbox(spark.createDataFrame([(1, day, "a", "b", "s", "z")], schema), path)
+    store_outbox(spark.createDataFrame([(1, day, "a", "b", "s", "x"), (2, day, "a", "c", "s", "y")], schema), path, str(day))
+    store_outbox(spark.createDataFrame([(1, day, "a", "b", "s", "z")], schema), path, str(day))
     assert [r["html"] for r in spark.read.parquet(path).collect()] == ["z"]
+    store_outbox(spark.createDataFrame([], schema), path, str(day))
+    assert spark.read.schema(schema).parquet(path).count() == 0
 
 
 def test_repeated_listener_row_sends_one_message(spark):

@@ -1,14 +1,14 @@
-"""The daily and weekly jobs end to end, run twice."""
+"""The daily and week jobs end to end, run twice."""
 
 import os
 
 from encore.__main__ import main
-from encore.plans.scheduled import run_daily, run_weekly
+from encore.plans.scheduled import run_daily, run_recaps
 from encore.sources import history_store, tables
 from tests.conftest import tables_dir
 
 
-def test_daily_then_weekly_twice(spark, scratch_dir):
+def test_daily_then_week_twice(spark, scratch_dir):
     d = tables_dir("sf0.001")
     history = os.path.join(scratch_dir, "history")
     history_store.write_history(tables.history(spark, d), history, mode="errorifexists")
@@ -21,17 +21,17 @@ def test_daily_then_weekly_twice(spark, scratch_dir):
 
     templates = tables.templates(spark, d)
     recaps, outbox = os.path.join(scratch_dir, "recaps"), os.path.join(scratch_dir, "outbox")
-    one = run_weekly(spark, history, listeners, templates, recaps, outbox, "2025-12-21")
-    two = run_weekly(spark, history, listeners, templates, recaps, outbox, "2025-12-21")
+    one = run_recaps(spark, history, listeners, templates, recaps, outbox, "2025-12-21")
+    two = run_recaps(spark, history, listeners, templates, recaps, outbox, "2025-12-21")
     assert one == two and one.recaps == listeners.count() and 0 < one.messages <= one.recaps
     assert spark.read.parquet(outbox).count() == one.messages
 
 
-def test_command_line_weekly(spark, scratch_dir):
+def test_command_line_week(spark, scratch_dir):
     d = tables_dir("sf0.001")
     history = os.path.join(scratch_dir, "history")
     history_store.write_history(tables.history(spark, d), history, mode="errorifexists")
-    args = ["weekly", "--history", history, "--listeners", os.path.join(d, "listeners.parquet"),
+    args = ["week", "--history", history, "--listeners", os.path.join(d, "listeners.parquet"),
             "--templates", os.path.join(d, "templates.parquet"), "--recaps", os.path.join(scratch_dir, "r"),
             "--outbox", os.path.join(scratch_dir, "o"), "--as-of", "2025-12-14"]
     assert main(args) == 0

@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from encore.functions.time import cursor_grid
-from encore.operators import plays, weekly
+from encore.operators import plays, week_charts
 from encore.operators.cursors import play_order, plays_before_cursor
 from encore.sources import history_store
 from tests.builders import history_df, ts
@@ -34,11 +34,11 @@ def bag(df):
 
 def test_rankings_exact_under_skew(spark):
     h = history_df(spark, skewed_rows()).repartition(7)
-    week = weekly.filter_trailing_week(h, "2025-12-21")
+    week = week_charts.filter_trailing_week(h, "2025-12-21")
     counts = week.groupBy("user_id", "artist_name").agg(F.count("artist_name").alias("count"))
     w = Window.partitionBy("user_id").orderBy(F.col("count").desc(), F.col("artist_name").asc_nulls_last())
     want = counts.withColumn("rank", F.row_number().over(w).cast("bigint")).where("rank <= 3")
-    assert bag(weekly.top_artists_per_user(h, "2025-12-21")) == bag(want.select("user_id", "rank", "artist_name", "count"))
+    assert bag(week_charts.top_artists_per_user(h, "2025-12-21")) == bag(want.select("user_id", "rank", "artist_name", "count"))
 
 
 def test_cursor_pages_exact_under_skew(spark):
@@ -52,8 +52,7 @@ def test_cursor_pages_exact_under_skew(spark):
         "user_id", "slot", "cursor_ms", "pos", "played_at", "name", "album_name", "artist_name"
     )
     want = bag(brute)
-    for lookback in (None, dt.timedelta(days=1)):
-        assert bag(plays_before_cursor(h, grid, 50, lookback)) == want
+    assert bag(plays_before_cursor(h, grid, 50)) == want
 
 
 def test_copies_collapse_and_append_once(spark, scratch_dir):

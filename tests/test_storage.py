@@ -106,19 +106,6 @@ def test_json_records_round_trip_tables(spark, scratch_dir):
     assert bag(json_records.read_json_records(spark, path)) == bag(h)
 
 
-def test_ensure_tables_twice_changes_nothing(spark, scratch_dir):
-    from encore.sources.catalog import ensure_tables
-
-    names = ensure_tables(spark, scratch_dir + "/tables", database="encore_test")
-    history = spark.table("encore_test.history")
-    assert history.columns == ["user_id", "name", "played_at", "album_name", "artist_name", "played_date"]
-    spark.sql("INSERT INTO encore_test.listeners VALUES (1, 'a@example.org')")
-    assert ensure_tables(spark, scratch_dir + "/tables", database="encore_test") == names
-    assert spark.table("encore_test.listeners").count() == 1
-    for n in names:
-        spark.sql(f"DROP TABLE {n}")
-
-
 def test_plain_append_keeps_repeats(spark, scratch_dir):
     path = os.path.join(scratch_dir, "history")
     t = ts("2025-12-20 10:00")

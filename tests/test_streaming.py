@@ -94,17 +94,17 @@ def test_incremental_ingest_equals_batch_and_survives_restart(spark, scratch_dir
     assert spark.createDataFrame([], HISTORY).count() == 0
 
 
-def test_weekly_top_stream_equals_backfill_on_closed_weeks(spark, scratch_dir):
+def test_week_top_stream_equals_backfill_on_closed_weeks(spark, scratch_dir):
     from encore.operators.backfill import recap_backfill
-    from encore.streaming.week_counts import read_weekly_top, start_weekly_top
+    from encore.streaming.week_counts import read_week_tops, start_week_tops
 
     source = tables_dir("sf0.01")
     h = tables.history(spark, source)
     top = h.agg(F.max("played_at")).first()[0]
     sink, cp = os.path.join(scratch_dir, "top"), os.path.join(scratch_dir, "cp")
     for _ in range(2):
-        start_weekly_top(spark, source, sink, cp, 3, "2 days", path_glob="history.parquet").awaitTermination()
-    got = read_weekly_top(spark, sink)
+        start_week_tops(spark, source, sink, cp, 3, "2 days", path_glob="history.parquet").awaitTermination()
+    got = read_week_tops(spark, sink)
     closing = F.col("week_end").cast("timestamp") + F.expr("INTERVAL 2 DAYS")
     want = recap_backfill(h).where(closing <= F.lit(top))
     cols = ["user_id", "week_end", "rank", "artist_name", "count"]
