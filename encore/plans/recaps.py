@@ -141,7 +141,7 @@ _RECAP_LIST_TYPE = 'STRUCT(artist_name VARCHAR, "count" BIGINT)[]'
 
 RECAP_DRIFT_SQL = f"""
 WITH stored AS (
-  SELECT user_id, time_added, wrapped,
+  SELECT user_id, time_added, wrapped, true AS is_stored,
          CASE WHEN wrapped IS NOT NULL AND json_valid(wrapped) AND json_type(wrapped) = 'ARRAY'
               THEN from_json(wrapped, '[{{"artist_name":"VARCHAR","count":"BIGINT"}}]') END AS recap
   FROM weekly_wrapped
@@ -156,7 +156,8 @@ WITH stored AS (
 SELECT coalesce(s.user_id, r.user_id) AS user_id, coalesce(s.time_added, r.week_end) AS time_added,
        s.wrapped AS stored,
        to_json(coalesce(r.recomputed, []::{_RECAP_LIST_TYPE})) AS recomputed,
-       CASE WHEN s.time_added IS NULL THEN 'missing'
+       CASE WHEN s.is_stored IS NULL THEN 'missing'
+            WHEN s.time_added IS NULL THEN 'undated'
             WHEN s.recap IS NULL THEN 'unreadable'
             WHEN dayofweek(s.time_added) <> 0 THEN 'not_sunday'
             WHEN s.recap IS NOT DISTINCT FROM coalesce(r.recomputed, []::{_RECAP_LIST_TYPE}) THEN 'same'

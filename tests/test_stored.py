@@ -68,3 +68,9 @@ def test_stored_outbox_renders_agreed_rows(spark):
     assert len({r["user_id"] for r in rows}) == len(rows)
     assert all("{%" not in r["html"] for r in rows)
     assert recap.TemplateLookupError
+
+
+def test_undated_stored_row_is_not_missing(spark):
+    recomputed = spark.createDataFrame([], "user_id bigint, week_end date, recomputed array<struct<artist_name:string,count:bigint>>")
+    drift = stored.recap_drift(stored.parse_stored(wrapped_df(spark, [(1, "[]", None)])), recomputed)
+    assert [r["verdict"] for r in drift.collect()] == ["undated"]

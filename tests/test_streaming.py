@@ -31,7 +31,7 @@ def bag(df, cols):
 
 
 def run_week_counts(spark, source, sink, checkpoint, glob=None):
-    q = start_week_counts(spark, source, sink, checkpoint, "2 days", path_glob=glob)
+    q = start_week_counts(spark, os.path.join(source, "[h]istory.parquet") if glob else source, sink, checkpoint, "2 days")
     q.awaitTermination()
     return spark.read.parquet(sink)
 
@@ -103,7 +103,7 @@ def test_week_top_stream_equals_backfill_on_closed_weeks(spark, scratch_dir):
     top = h.agg(F.max("played_at")).first()[0]
     sink, cp = os.path.join(scratch_dir, "top"), os.path.join(scratch_dir, "cp")
     for _ in range(2):
-        start_week_tops(spark, source, sink, cp, 3, "2 days", path_glob="history.parquet").awaitTermination()
+        start_week_tops(spark, os.path.join(source, "[h]istory.parquet"), sink, cp, 3, "2 days").awaitTermination()
     got = read_week_tops(spark, sink)
     closing = F.col("week_end").cast("timestamp") + F.expr("INTERVAL 2 DAYS")
     want = recap_backfill(h).where(closing <= F.lit(top))

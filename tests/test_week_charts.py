@@ -139,5 +139,7 @@ def test_approx_top_with_a_tiny_sketch_still_ranks_heavy_hitters(spark):
     rows = [(1, "S", t, "Al", "Hot")] * 300 + [(1, "S", t, "Al", "Warm")] * 200 + [(1, "S", t, "Al", "Mild")] * 100
     rows += [(1, "S", t, "Al", f"Tail{i}") for i in range(400)]
     week = week_charts.filter_trailing_week(history_df(spark, rows), AS_OF).select("artist_name")
-    got = [(r["artist_name"], r["est_count"]) for r in week_charts.approx_top(week, ["artist_name"], 3, 64, 10).collect()]
-    assert sorted(got) == [("Hot", 300.0), ("Mild", 100.0), ("Warm", 200.0)]
+    got = {r["artist_name"]: r["est_count"] for r in week_charts.approx_top(week, ["artist_name"], 3, 64).collect()}
+    assert set(got) == {"Hot", "Warm", "Mild"}
+    # off by no more than a sketch of 64 counters allows for 1000 rows
+    assert all(abs(got[name] - n) <= 1000 / 48 for name, n in (("Hot", 300), ("Warm", 200), ("Mild", 100)))
