@@ -18,11 +18,11 @@ def suffix_array(values: np.ndarray, depth: int) -> tuple[np.ndarray, list[np.nd
     n = len(values)
     _, rank = np.unique(values, return_inverse=True)
     ranks, length = [rank.astype(np.int64)], 1
-    order = np.argsort(rank, kind="stable")
+    order = np.argsort(rank)
     while length < depth and n and ranks[-1].max() < n - 1:
         key = ranks[-1] * (n + 1)
         key[: n - length] += ranks[-1][length:] + 1
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         steps = np.append(0, np.cumsum(key[order][1:] != key[order][:-1]))
         rank = np.empty(n, np.int64)
         rank[order] = steps
