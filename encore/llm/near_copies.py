@@ -143,13 +143,20 @@ def classes(links: DataFrame) -> DataFrame:
             return known
 
 
+def _between_classes(pairs: DataFrame, known: DataFrame) -> DataFrame:
+    """Those of the pairs (a, b) that no chain of links joins yet."""
+    ends = pairs.join(known.toDF("a", "class_a"), "a", "left").join(known.toDF("b", "class_b"), "b", "left")
+    return ends.where(F.coalesce("class_a", "a") != F.coalesce("class_b", "b")).select("a", "b")
+
+
 def near_copies(spark: SparkSession, documents: DataFrame) -> DataFrame:
     """``doc_id, class, links`` of every document: the least id among its near copies, and how
     many links of its own were found.
 
     Texts with the same words are one text; the least id stands for them, and the rest link to it.
-    In each group of candidates every text is compared with the least id. Then, as long as links
-    are found, the classes left in a group are compared with one another in order of their ids.
+    Every text is compared with the least id of all its groups of candidates, then with the least
+    id of each group that is not in its class by then. After that, as long as links are found, the
+    classes left in a group are compared with one another in order of their ids.
     Null and empty texts are copies of each other; rows without id are left out."""
     checkpoint_root(spark)
     texts = documents.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -163,8 +170,9 @@ def near_copies(spark: SparkSession, documents: DataFrame) -> DataFrame:
     groups = groups.withColumns({"first": F.first("doc_id").over(within), "next": F.lead("doc_id").over(within)})
     groups = groups.where((F.col("first") < F.col("doc_id")) | F.col("next").isNotNull()).select("band", "doc_id", "first").checkpoint()
     bags = _bags(texts.join(groups.select("doc_id").distinct(), "doc_id", "left_semi")).checkpoint()
-    pairs = groups.where("first < doc_id").select(F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct()
-    links = _verified(pairs, bags, weights).checkpoint()
+    pairs = groups.where("first < doc_id").select(F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct().checkpoint()
+    links = _verified(pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b"), bags, weights).checkpoint()
+    links = links.unionAll(_verified(_between_classes(pairs, classes(links)), bags, weights)).checkpoint()
     while True:
         known = classes(links)
         apart = groups.join(known, "doc_id", "left").groupBy("band", F.coalesce("class", "doc_id").alias("class")).agg(F.max("doc_id").alias("b"))
