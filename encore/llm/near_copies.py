@@ -143,10 +143,9 @@ def classes(links: DataFrame) -> DataFrame:
             return known
 
 
-def _between_classes(pairs: DataFrame, known: DataFrame) -> DataFrame:
-    """Those of the pairs (a, b) that no chain of links joins yet."""
-    ends = pairs.join(known.toDF("a", "class_a"), "a", "left").join(known.toDF("b", "class_b"), "b", "left")
-    return ends.where(F.coalesce("class_a", "a") != F.coalesce("class_b", "b")).select("a", "b")
+def _ends(pairs: DataFrame, known: DataFrame) -> DataFrame:
+    """Those of the pairs (a, b) that lie in different classes, with these as ``class_a, class_b``."""
+    return pairs.join(known.toDF("a", "class_a"), "a").join(known.toDF("b", "class_b"), "b").where("class_a != class_b")
 
 
 def near_copies(spark: SparkSession, documents: DataFrame) -> DataFrame:
@@ -154,9 +153,9 @@ def near_copies(spark: SparkSession, documents: DataFrame) -> DataFrame:
     many links of its own were found.
 
     Texts with the same words are one text; the least id stands for them, and the rest link to it.
-    Every text is compared with the least id of all its groups of candidates, then with the least
-    id of each group that is not in its class by then. After that, as long as links are found, the
-    classes left in a group are compared with one another in order of their ids.
+    Every text is compared with the least id of all its groups of candidates. Then, until no pair is
+    left untried, it is compared with the least id of each group that is still in another class, and
+    the classes left in a group are compared with one another in order of their ids.
     Null and empty texts are copies of each other; rows without id are left out."""
     checkpoint_root(spark)
     texts = documents.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -171,16 +170,19 @@ def near_copies(spark: SparkSession, documents: DataFrame) -> DataFrame:
     groups = groups.where((F.col("first") < F.col("doc_id")) | F.col("next").isNotNull()).select("band", "doc_id", "first").checkpoint()
     bags = _bags(texts.join(groups.select("doc_id").distinct(), "doc_id", "left_semi")).checkpoint()
     pairs = groups.where("first < doc_id").select(F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct().checkpoint()
-    links = _verified(pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b"), bags, weights).checkpoint()
-    links = links.unionAll(_verified(_between_classes(pairs, classes(links)), bags, weights)).checkpoint()
-    while True:
-        known = classes(links)
-        apart = groups.join(known, "doc_id", "left").groupBy("band", F.coalesce("class", "doc_id").alias("class")).agg(F.max("doc_id").alias("b"))
-        chain = apart.withColumn("a", F.lag("b").over(Window.partitionBy("band").orderBy("b"))).where("a is not null").select("a", "b").distinct()
-        fresh = _verified(chain.join(pairs, ["a", "b"], "left_anti"), bags, weights).checkpoint()
-        if fresh.isEmpty():
-            break
-        pairs, links = pairs.unionAll(chain), links.unionAll(fresh)
+    known = groups.select("doc_id", F.col("doc_id").alias("class")).distinct().checkpoint()
+    untried = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b").checkpoint()
+    tried, links = untried, pairs.limit(0)
+    while not untried.isEmpty():
+        fresh = _verified(untried, bags, weights).checkpoint()
+        if not fresh.isEmpty():
+            links = links.unionAll(fresh)
+            joined = classes(_ends(fresh, known).select(F.col("class_a").alias("a"), F.col("class_b").alias("b")))
+            known = known.join(joined.toDF("class", "least"), "class", "left").select("doc_id", F.coalesce("least", "class").alias("class")).checkpoint()
+        apart = groups.join(known, "doc_id").groupBy("band", "class").agg(F.max("doc_id").alias("b"))
+        chain = apart.withColumn("a", F.lag("b").over(Window.partitionBy("band").orderBy("b"))).where("a is not null").select("a", "b")
+        untried = _ends(pairs.unionAll(chain), known).select("a", "b").distinct().join(tried, ["a", "b"], "left_anti").checkpoint()
+        tried = tried.unionAll(untried)
     counts = links.select(F.explode(F.array("a", "b")).alias("a")).groupBy("a").agg(F.count("*").alias("near"))
     found = same.join(known.toDF("a", "class"), "a", "left").join(counts, "a", "left")
     own = F.when(F.col("a") == F.col("b"), F.coalesce("near", F.lit(0))).otherwise(F.lit(1))
