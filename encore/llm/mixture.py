@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from encore.llm.texts import word_count
@@ -46,16 +46,14 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = (3, 1, 2), share
     return ranked.select("source", "source_size", F.least("cap", F.coalesce(final * F.col("weight"), F.col("cap"))).alias("target"))
 
 
-def mix_sources(sizes: DataFrame, targets: DataFrame) -> DataFrame:
-    """``sizes`` (doc_id, source, size, and any other columns) with ``source_size, target, copies``.
+def _place() -> Column:
+    return F.shiftrightunsigned(F.xxhash64("doc_id", F.lit("mix")), 64 - BITS * LEVELS)
 
-    ``copies`` says how often the mix takes a document; the words taken of each source miss
-    its target by less than one document. Repeated rows with one id are taken or left
-    together. A null id is an id of its own; a null source is a source.
-    """
-    key = F.xxhash64("doc_id", F.lit("mix"))
+
+def _shares(sizes: DataFrame, targets: DataFrame) -> DataFrame:
+    """``_source, source_size, target, _whole, _threshold``: what decides the copies of a source's documents."""
     places = targets.select(F.col("source").alias("_source"), "source_size", "target", F.floor(F.try_divide("target", "source_size")).alias("_whole"))
-    rows = sizes.withColumn("_place", F.shiftrightunsigned(key, 64 - BITS * LEVELS))
+    rows = sizes.withColumn("_place", _place())
     budgets = places.select("_source", (F.col("target") - F.coalesce("_whole", F.lit(0)) * F.col("source_size")).alias("_left"), F.lit(0).cast("long").alias("_prefix"))
     for level in range(1, LEVELS + 1):
         shift = BITS * (LEVELS - level)
@@ -68,10 +66,23 @@ def mix_sources(sizes: DataFrame, targets: DataFrame) -> DataFrame:
         boundary = steps.where(F.col("_upto") > F.col("_left")).groupBy("source").agg(F.min_by(F.struct("_bucket", (F.col("_left") - F.col("_upto") + F.col("_words")).alias("left")), "_bucket").alias("_at"))
         budgets = boundary.select(F.col("source").alias("_source"), F.col("_at.left").alias("_left"), F.col("_at._bucket").alias("_prefix"))
     threshold = budgets.select(F.col("_source").alias("_s"), F.col("_prefix").alias("_threshold"))
-    places = places.join(threshold, F.col("_source").eqNullSafe(F.col("_s")), "left")
-    extra = (F.coalesce("_threshold", F.lit(0)) > F.col("_place")).cast("long")
-    mixed = rows.join(places, F.col("source").eqNullSafe(F.col("_source")), "left")
-    return mixed.withColumn("copies", F.coalesce("_whole", F.lit(0)) + extra).drop("_place", "_source", "_whole", "_s", "_threshold")
+    return places.join(threshold, F.col("_source").eqNullSafe(F.col("_s")), "left").drop("_s")
+
+
+def _copies() -> Column:
+    """How often the mix takes a document that stands beside its source's share."""
+    return F.coalesce("_whole", F.lit(0)) + (F.coalesce("_threshold", F.lit(0)) > _place()).cast("long")
+
+
+def mix_sources(sizes: DataFrame, targets: DataFrame) -> DataFrame:
+    """``sizes`` (doc_id, source, size, and any other columns) with ``source_size, target, copies``.
+
+    ``copies`` says how often the mix takes a document; the words taken of each source miss
+    its target by less than one document. Repeated rows with one id are taken or left
+    together. A null id is an id of its own; a null source is a source.
+    """
+    mixed = sizes.join(_shares(sizes, targets), F.col("source").eqNullSafe(F.col("_source")), "left")
+    return mixed.withColumn("copies", _copies()).drop("_source", "_whole", "_threshold")
 
 
 def document_sizes(spark: SparkSession, documents: DataFrame) -> DataFrame:
@@ -81,11 +92,12 @@ def document_sizes(spark: SparkSession, documents: DataFrame) -> DataFrame:
 
 
 def repeat_by_mix(spark: SparkSession, documents: DataFrame) -> DataFrame:
-    """``documents`` as the mix takes them: some once, some twice."""
+    """``documents`` as the mix takes them: some not at all, some once, some twice."""
     sizes = document_sizes(spark, documents)
-    copies = mix_sources(sizes, source_targets(sizes)).groupBy("doc_id").agg(F.max("copies").alias("_copies"))
-    taken = documents.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-    return taken.select(*(documents[c] for c in documents.columns))
+    shares = _shares(sizes, source_targets(sizes)).select("_source", "_whole", "_threshold")
+    beside = documents.join(F.broadcast(shares), documents["source"].eqNullSafe(F.col("_source")))
+    taken = beside.withColumn("_copies", _copies().cast("int")).where("_copies > 0")
+    return taken.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_copies")))).select(*documents.columns)
 
 
 def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
