@@ -25,6 +25,7 @@ from encore.session import checkpoint_root, table_path
 SHINGLE, LEAST = 5, 0.8
 BANDS, ROWS = 14, 3  # a pair at the threshold is missed with a probability of 3e-5
 CELLS = 1 << 16
+PART = 200  # texts of one side that are compared at a time under one shingle
 _DRAWS = np.random.default_rng(11)
 _R = _DRAWS.gamma(2, 1, CELLS).astype(np.float32)
 _LOG_C = np.log(_DRAWS.gamma(2, 1, CELLS)).astype(np.float32)
@@ -111,6 +112,53 @@ def _bags(documents: DataFrame) -> DataFrame:
     return documents.mapInArrow(run, "doc_id long, shingles array<long>, counts array<long>")
 
 
+def _openings(bags: DataFrame, weights: np.ndarray) -> DataFrame:
+    """The rarest shingles of every bag, with the bag's weight and what is left from that shingle on.
+
+    All bags order their shingles alike. Whatever two bags share is left from their first common
+    shingle on, so if they are similar, it stands where ``LEAST`` of either's weight is still left."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for i in range(len(batch)):
+                shingles, counts = (batch[c][i].values.to_numpy() for c in ("shingles", "counts"))
+                each = weights[_cell(shingles.view(np.uint64))]
+                order = np.lexsort((shingles, -each))
+                left = np.cumsum((counts * each)[order][::-1], dtype=np.float64)[::-1]
+                n = np.count_nonzero(left >= LEAST * (1 - 1e-5) * left[0])
+                found.append((shingles[order[:n]], left[:n]))
+            if found:
+                repeats = np.repeat(np.arange(len(batch)), [len(x) for x, _ in found])
+                total = np.repeat([x[0] for _, x in found], [len(x) for x, _ in found])
+                rows = [batch[c].take(pa.array(repeats)) for c in ("doc_id", "class")]
+                rest = [pa.array(np.concatenate([f[k] for f in found])) for k in (0, 1)]
+                yield pa.RecordBatch.from_arrays([*rows, rest[0], pa.array(total), rest[1]], ["doc_id", "class", "shingle", "total", "left"])
+
+    return bags.mapInArrow(run, "doc_id long, class long, shingle long, total double, left double")
+
+
+def _apart(openings: DataFrame) -> DataFrame:
+    """All pairs (a, b) of different classes that can be similar by a shingle of their openings.
+
+    Under a shingle of many texts, those outside its largest class meet all others, so that no class
+    is compared with itself; both sides are dealt out in parts, and each part meets each."""
+    sizes = openings.groupBy("shingle", "class").count().groupBy("shingle")
+    common = sizes.agg(F.sum("count").alias("all"), F.max(F.struct("count", "class")).alias("most")).where(F.col("all") > PART)
+    parts = lambda n: F.ceil(n / PART).cast("int")
+    common = common.select("shingle", F.col("most.class").alias("most"), parts(F.col("all") - F.col("most.count")).alias("rows"), parts(F.col("all")).alias("columns"))
+    dealt = openings.join(F.broadcast(common), "shingle", "left").fillna(1, ["rows", "columns"]).where("rows > 0")
+    own = lambda n: F.pmod(F.xxhash64("doc_id"), F.col(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    fields = ("doc_id", "class", "total", "left")
+    some = dealt.where("most is null or class != most").select("shingle", own("rows").alias("row"), every("columns").alias("column"), *fields)
+    others = dealt.select("shingle", every("rows").alias("row"), own("columns").alias("column"), "most", *(F.col(f).alias(f"{f}_b") for f in fields))
+    enough = F.least("left", "left_b") * (1 + LEAST) >= (F.col("total") + F.col("total_b")) * LEAST * (1 - 1e-5)
+    once = (F.col("doc_id") < F.col("doc_id_b")) | (F.col("class_b") == F.col("most"))
+    met = some.join(others, ["shingle", "row", "column"]).where((F.col("class") != F.col("class_b")) & once & enough)
+    return met.select(F.least("doc_id", "doc_id_b").alias("a"), F.greatest("doc_id", "doc_id_b").alias("b")).distinct()
+
+
 def _verified(pairs: DataFrame, bags: DataFrame, weights: np.ndarray) -> DataFrame:
     """Those of the pairs (a, b) whose weighted Jaccard similarity reaches ``LEAST``."""
 
@@ -155,7 +203,9 @@ def near_copies(spark: SparkSession, documents: DataFrame) -> DataFrame:
     Texts with the same words are one text; the least id stands for them, and the rest link to it.
     Every text is compared with the least id of all its groups of candidates. Then, until no pair is
     left untried, it is compared with the least id of each group that is still in another class, and
-    the classes left in a group are compared with one another in order of their ids.
+    the classes left in a group are compared with one another in order of their ids. That joins most
+    near copies at little cost. At last, in groups that still hold several classes, every text is
+    compared with all texts of other classes that its rarest shingles do not rule out.
     Null and empty texts are copies of each other; rows without id are left out."""
     checkpoint_root(spark)
     texts = documents.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -172,16 +222,23 @@ def near_copies(spark: SparkSession, documents: DataFrame) -> DataFrame:
     pairs = groups.where("first < doc_id").select(F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct().checkpoint()
     known = groups.select("doc_id", F.col("doc_id").alias("class")).distinct().checkpoint()
     untried = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b").checkpoint()
-    tried, links = untried, pairs.limit(0)
+    tried, links, last = untried, pairs.limit(0), False
     while not untried.isEmpty():
         fresh = _verified(untried, bags, weights).checkpoint()
         if not fresh.isEmpty():
             links = links.unionAll(fresh)
             joined = classes(_ends(fresh, known).select(F.col("class_a").alias("a"), F.col("class_b").alias("b")))
             known = known.join(joined.toDF("class", "least"), "class", "left").select("doc_id", F.coalesce("least", "class").alias("class")).checkpoint()
+        if last:
+            break
         apart = groups.join(known, "doc_id").groupBy("band", "class").agg(F.max("doc_id").alias("b"))
         chain = apart.withColumn("a", F.lag("b").over(Window.partitionBy("band").orderBy("b"))).where("a is not null").select("a", "b")
         untried = _ends(pairs.unionAll(chain), known).select("a", "b").distinct().join(tried, ["a", "b"], "left_anti").checkpoint()
+        if untried.isEmpty():
+            several = groups.join(known, "doc_id").groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+            open_ = groups.join(several, "band", "left_semi").select("doc_id").distinct().join(known, "doc_id")
+            openings = _openings(bags.join(open_, "doc_id"), weights).checkpoint()
+            untried, last = _apart(openings).join(tried, ["a", "b"], "left_anti").checkpoint(), True
         tried = tried.unionAll(untried)
     counts = links.select(F.explode(F.array("a", "b")).alias("a")).groupBy("a").agg(F.count("*").alias("near"))
     found = same.join(known.toDF("a", "class"), "a", "left").join(counts, "a", "left")

@@ -98,6 +98,17 @@ def test_near_copies_share_a_class(spark):
     assert found == {**{i: i for i in range(6)}, 10: 2, 11: 2, 12: 2, 20: 20, 21: 20, 22: 22}
 
 
+def test_near_copies_are_found_among_texts_that_share_half_their_words(spark, monkeypatch):
+    # every text is in one and the same group of candidates
+    monkeypatch.setattr(near_copies, "draw_bands", lambda shingles, weights, edges: np.zeros((len(edges) - 1, 14), np.uint64))
+    shared, *own = lines(5, 301, 60)
+    rows = [(i, f"{shared} {text}", "a") for i, text in enumerate(own)]
+    copies = {1000 + i: i for i in range(100, 300, 10)}
+    rows += [(copy, rows[i][1] + " more", "a") for copy, i in copies.items()]
+    found = {r["doc_id"]: r["class"] for r in near_copies.near_copies(spark, spark.createDataFrame(rows, DOCS)).collect()}
+    assert found == {**{i: i for i in range(300)}, **copies}
+
+
 def test_vector_search_is_exact(spark):
     pick = np.random.default_rng(0)
     vectors = pick.integers(-50, 50, (300, 8))
