@@ -95,14 +95,14 @@ def find_secrets(documents: DataFrame, ratios: list[float]) -> DataFrame:
     """``documents`` with ``secrets``: an array of (start, rank, end, kind) in that order.
 
     ``rank`` is the kind's place: assign, access, hex, random. Spans of different patterns may
-    overlap; a ``random`` span is added only where no pattern's span lies. A null or empty
-    text has none; a column of that name is replaced."""
+    overlap; a ``random`` span is left out only if a pattern's span holds all of it. A null or
+    empty text has none; a column of that name is replaced."""
     text = F.coalesce("text", F.lit(""))
     named = lambda found, rank, kind: F.transform(found, lambda s: F.struct(s["start"].alias("start"), F.lit(rank).alias("rank"), s["end"].alias("end"), F.lit(kind).alias("kind")))
     base = F.concat(*(named(spans(text, *rule), rank, kind) for rank, (kind, rule) in enumerate(KINDS.items())))
     found = documents.drop("secrets").withColumn("_base", base).withColumn("_random", named(random_spans(text, ratios), len(KINDS), "random"))
-    free = F.filter("_random", lambda r: ~F.exists("_base", lambda b: (b["start"] < r["end"]) & (r["start"] < b["end"])))
-    return found.withColumn("secrets", F.array_sort(F.concat("_base", free))).drop("_base", "_random")
+    more = F.filter("_random", lambda r: ~F.exists("_base", lambda b: (b["start"] <= r["start"]) & (r["end"] <= b["end"])))
+    return found.withColumn("secrets", F.array_sort(F.concat("_base", more))).drop("_base", "_random")
 
 
 def redact(documents: DataFrame, mark: str = "[secret]") -> DataFrame:

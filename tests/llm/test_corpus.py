@@ -72,14 +72,14 @@ def test_secrets_found_and_taken_out(spark):
     # invented credentials
     key = "AKIA" + "Q7" * 9
     random_ = "".join(random.Random(2).choices("ABCDEFGHJKMNPQRSTXYZabcdefhkmnpqrstxyz23456789", k=40))
-    rows = [(1, f"é password = 'hunter22x' {key}", "a"), (2, f"see {random_} here", "a"), (3, "token: abc", "a"), (4, None, "a"), (5, "an ordinary text of plain words", "a")]
+    rows = [(1, f"é password = 'hunter22x' {key}", "a"), (2, f"see {random_} here", "a"), (3, "token: abc", "a"), (4, None, "a"), (5, "an ordinary text of plain words", "a"), (6, f"use AKIA{'Q7' * 8}/{random_} now", "a")]
     rows += [(10 + i, "secret=" + "".join(random.Random(i).choices("ABCDEFGHJKMNPQRSTXYZabcdefhkmnpqrstxyz23456789", k=40)), "a") for i in range(60)]
     docs = spark.createDataFrame(rows, DOCS)
     found = secrets.find_secrets(docs, secrets.fit_ratios(docs)).where("doc_id < 10")
     kinds = {r["doc_id"]: [(s["kind"], s["start"]) for s in r["secrets"]] for r in found.collect()}
-    assert kinds == {1: [("assign", 2), ("access", 25)], 2: [("random", 4)], 3: [], 4: [], 5: []}
+    assert kinds == {1: [("assign", 2), ("access", 25)], 2: [("random", 4)], 3: [], 4: [], 5: [], 6: [("access", 4), ("random", 4)]}
     clean = {r["doc_id"]: r["text"] for r in secrets.redact(found).collect()}
-    assert clean[1] == "é [secret]' [secret]" and clean[2] == "see [secret] here" and clean[4] is None
+    assert clean[1] == "é [secret]' [secret]" and clean[2] == "see [secret] here" and clean[4] is None and clean[6] == "use [secret] now"
 
 
 def test_fingerprints_share_long_runs(spark):
