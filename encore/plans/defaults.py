@@ -19,3 +19,8 @@ SENDER = "recaps@example.org"
 SUBJECT = "Your week in music"
 # How late a play may arrive and still be counted in its week by the stream.
 STREAM_LATENESS = "2 days"
+# Calendar year summed up by the year recap.
+YEAR = 2025
+# Last day and lengths in days of the ranges whose reach is reported.
+REACH_LAST_DAY = "2025-12-20"
+REACH_RANGES = (7, 28, 84)

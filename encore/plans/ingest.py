@@ -17,14 +17,14 @@ from pyspark.sql import functions as F
 
 from encore.operators import checks, pages as page_ops
 from encore.schemas import PLAY_PAGES
-from encore.session import work_path
+from encore.session import store_once
 from encore.sources import history_store
 from encore.sources.pages import read_play_pages
 
 
 @dataclass
 class IngestRun:
-    """What one ingest run did. ``appended`` is checkpointed, so it stays the
+    """What one ingest run did. ``appended`` is stored by itself, so it stays the
     rows this run added even after the table has grown."""
 
     appended: DataFrame
@@ -36,10 +36,7 @@ class IngestRun:
 def parse_once(landed: DataFrame) -> DataFrame:
     """Typed pages with the body replaced by its length, stored as Parquet, so that later
     steps read only the columns they use."""
-    spark, path = landed.sparkSession, work_path(landed.sparkSession, "typed-pages")
-    typed = read_play_pages(landed).withColumn("body_chars", F.char_length("body")).drop("body")
-    typed.write.parquet(path)
-    return spark.read.schema(typed.schema).parquet(path)
+    return store_once(read_play_pages(landed).withColumn("body_chars", F.char_length("body")).drop("body"), "typed-pages")
 
 
 def quarantine(typed: DataFrame, path: str) -> None:
@@ -52,6 +49,18 @@ def quarantine(typed: DataFrame, path: str) -> None:
     page_ops.reject_plays(typed).write.mode("overwrite").parquet(f"{path}/rejected_items")
 
 
+def loadable_plays(landed: DataFrame, listeners: DataFrame, quarantine_path: str) -> tuple[DataFrame, DataFrame]:
+    """The distinct plays of landed responses whose listener exists, and the ids without one.
+    What cannot be loaded is written under ``quarantine_path``."""
+    typed = parse_once(landed)
+    quarantine(typed, quarantine_path)
+    candidates = store_once(page_ops.transform_plays(typed), "landed-plays")
+    valid, _ = checks.split_user_fk(candidates, listeners)
+    orphans = checks.orphan_user_ids(candidates, listeners)
+    orphans.write.mode("overwrite").parquet(f"{quarantine_path}/orphan_users")
+    return valid, orphans
+
+
 def ingest_pages(
     landed: DataFrame,
     listeners: DataFrame,
@@ -65,14 +74,13 @@ def ingest_pages(
     example an older flat copy of history). Running the same batch again adds
     nothing; an empty batch writes no history files.
     """
-    typed = parse_once(landed)
-    quarantine(typed, quarantine_path)
-    candidates = page_ops.transform_plays(typed).checkpoint()
-    valid, _ = checks.split_user_fk(candidates, listeners)
-    orphans = checks.orphan_user_ids(candidates, listeners)
-    orphans.write.mode("overwrite").parquet(f"{quarantine_path}/orphan_users")
-    appended = history_store.append_history(valid, history_path, existing)
-    return IngestRun(appended, appended.count(), orphans, quarantine_path)
+    valid, orphans = loadable_plays(landed, listeners, quarantine_path)
+    held = history_store.held_by(landed.sparkSession, history_path, existing)
+    appended = history_store.new_plays(valid, held, distinct=True)
+    n_rows = appended.count()
+    if n_rows:
+        history_store.write_history(appended, history_path)
+    return IngestRun(appended, n_rows, orphans, quarantine_path)
 
 
 def landed_pages(spark: SparkSession, path: str) -> DataFrame:

@@ -6,14 +6,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from encore.plans import charts, landing, recaps, storage, streams
+from encore.plans import charts, insights, landing, recaps, storage, streams
 
 Job = Callable[..., DataFrame]
 
 
 def all_jobs() -> dict[str, Job]:
     jobs: dict[str, Job] = {}
-    for module in (charts, landing, recaps, storage, streams):
+    for module in (charts, insights, landing, recaps, storage, streams):
         for name, value in vars(module).items():
             if callable(value) and getattr(value, "__module__", None) == module.__name__ and not name.startswith("_"):
                 params = list(getattr(value, "__code__").co_varnames[:2])

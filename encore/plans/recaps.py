@@ -134,7 +134,7 @@ def recap_drift(spark: SparkSession, tables_dir: str, k: int = d.TOP_K) -> DataF
     for its week: user_id, time_added, stored, recomputed, verdict."""
     history = _history(spark, tables_dir)
     recomputed = stored.recomputed_weeks(backfill.recap_backfill(history, k))
-    return stored.recap_drift(stored.parse_stored(tables.weekly_wrapped(spark, tables_dir)), recomputed)
+    return stored.recap_drift(stored.parse_stored(tables.stored_recaps(spark, tables_dir)), recomputed)
 
 
 _RECAP_LIST_TYPE = 'STRUCT(artist_name VARCHAR, "count" BIGINT)[]'
@@ -144,7 +144,7 @@ WITH stored AS (
   SELECT user_id, time_added, wrapped, true AS is_stored,
          CASE WHEN wrapped IS NOT NULL AND json_valid(wrapped) AND json_type(wrapped) = 'ARRAY'
               THEN from_json(wrapped, '[{{"artist_name":"VARCHAR","count":"BIGINT"}}]') END AS recap
-  FROM weekly_wrapped
+  FROM {tables.STORED_RECAPS_TABLE}
 ), recomputed AS (
   SELECT user_id, week_end, list({{'artist_name': artist_name, 'count': "count"}} ORDER BY "rank") AS recomputed
   FROM ({RECAP_BACKFILL_SQL}) b GROUP BY user_id, week_end
@@ -171,7 +171,7 @@ def stored_recap_outbox(spark: SparkSession, tables_dir: str, as_of: str = d.REC
     """Messages rendered from the recaps stored for one date, as the mail step
     does: one per listener with an address whose stored rows agree."""
     use_utc(spark)
-    rows = stored.parse_stored(tables.weekly_wrapped(spark, tables_dir)).where(
+    rows = stored.parse_stored(tables.stored_recaps(spark, tables_dir)).where(
         F.col("time_added") == F.lit(dt.date.fromisoformat(as_of))
     )
     template = recap.template_text(tables.templates(spark, tables_dir), d.TEMPLATE_NAME)
@@ -184,7 +184,7 @@ WITH stored AS (
   SELECT user_id, time_added,
          CASE WHEN wrapped IS NOT NULL AND json_valid(wrapped) AND json_type(wrapped) = 'ARRAY'
               THEN from_json(wrapped, '[{"artist_name":"VARCHAR","count":"BIGINT"}]') END AS recap
-  FROM weekly_wrapped WHERE time_added = DATE '2025-12-21'
+  FROM """ + tables.STORED_RECAPS_TABLE + r""" WHERE time_added = DATE '2025-12-21'
 ), agreed AS (
   SELECT user_id, time_added, min(recap) AS recap FROM stored WHERE recap IS NOT NULL
   GROUP BY user_id, time_added HAVING count(DISTINCT to_json(recap)) = 1

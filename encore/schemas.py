@@ -31,7 +31,7 @@ PLAY_PAGES = T.StructType(
 
 LISTENERS = T.StructType([T.StructField("id", T.LongType()), T.StructField("email", T.StringType())])
 
-WEEKLY_WRAPPED = T.StructType(
+STORED_RECAPS = T.StructType(
     [
         T.StructField("user_id", T.LongType()),
         T.StructField("wrapped", T.StringType()),

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -39,6 +39,14 @@ def work_path(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def store_once(df: DataFrame, label: str) -> DataFrame:
+    """Write an intermediate result under the checkpoint root and read it back: it is computed
+    once, however many later steps use it, and outlives any executor."""
+    path = work_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Location of a named table in a folder of Parquet tables."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"

@@ -17,7 +17,7 @@ from pyspark.errors import AnalysisException
 from encore.functions.time import day_start, utc_date
 from encore.operators.plays import plays_not_in
 from encore.schemas import HISTORY_COLUMNS, STORED_HISTORY
-from encore.session import checkpoint_root
+from encore.session import checkpoint_root, store_once
 
 # Rows per output file; a day's partition of a large table is split into files of this size.
 MAX_RECORDS_PER_FILE = 5_000_000
@@ -89,7 +89,7 @@ def _instant(value: dt.datetime | str) -> dt.datetime:
     return value
 
 
-def _touching(existing: DataFrame, dates: list, has_null: bool) -> DataFrame:
+def plays_on(existing: DataFrame, dates: list, has_null: bool = False) -> DataFrame:
     """Rows of ``existing`` on the given play dates (and undated rows if asked).
 
     The date list prunes partitions of a stored table; the played_at range
@@ -107,28 +107,35 @@ def _touching(existing: DataFrame, dates: list, has_null: bool) -> DataFrame:
     return dated.where(cond).select(*HISTORY_COLUMNS)
 
 
-def new_plays(batch: DataFrame, existing: list[DataFrame]) -> DataFrame:
+def new_plays(batch: DataFrame, existing: list[DataFrame], distinct: bool = False) -> DataFrame:
     """Distinct plays of ``batch`` that none of the ``existing`` tables holds,
-    with played_date, cut from their lineage by a reliable checkpoint.
+    with played_date, stored once. Say ``distinct`` for a stored batch without repeated rows.
 
     ``existing`` are history tables (stored, or flat with the five columns).
     Only their partitions for the batch's dates are compared; the date list is
     one value per calendar day, so collecting it is bounded.
     """
-    checkpoint_root(batch.sparkSession)
-    candidates = with_played_date(batch.select(*HISTORY_COLUMNS).dropDuplicates(HISTORY_COLUMNS)).checkpoint()
+    if not distinct:
+        batch = store_once(batch.select(*HISTORY_COLUMNS).dropDuplicates(), "candidate-plays")
+    candidates = with_played_date(batch)
     candidate_rows = candidates.select(*HISTORY_COLUMNS)
     dates = [r["played_date"] for r in candidates.select("played_date").distinct().collect()]
     known = [d for d in dates if d is not None]
     others = []
     for table in existing:
-        others.append(_touching(table, known, has_null=len(known) < len(dates)))
+        others.append(plays_on(table, known, has_null=len(known) < len(dates)))
     if not others:
         return candidates
     held = others[0]
     for more in others[1:]:
         held = held.unionByName(more)
-    return with_played_date(plays_not_in(candidate_rows, held)).checkpoint()
+    return store_once(with_played_date(plays_not_in(candidate_rows, held)), "new-plays")
+
+
+def held_by(spark: SparkSession, path: str, existing: list[DataFrame] | None = None) -> list[DataFrame]:
+    """The tables whose plays count as loaded: the one at ``path``, once it exists, and others."""
+    stored = read_history(spark, path)
+    return [*(existing or []), *([] if stored is None else [stored])]
 
 
 def append_history(
@@ -148,11 +155,7 @@ def append_history(
         if not rows.isEmpty():
             write_history(rows, path, mode="append")
         return rows
-    tables = list(existing or [])
-    stored = read_history(spark, path)
-    if stored is not None:
-        tables.append(stored)
-    fresh = new_plays(batch, tables)
+    fresh = new_plays(batch, held_by(spark, path, existing))
     if not fresh.isEmpty():
         write_history(fresh, path, mode="append")
     return fresh

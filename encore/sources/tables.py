@@ -8,11 +8,13 @@ from pyspark.sql.types import StructType
 from encore import schemas
 from encore.session import table_path
 
+STORED_RECAPS_TABLE = "weekly_wrapped"
+
 DECLARED: dict[str, StructType] = {
     "history": schemas.HISTORY,
     "play_pages": schemas.PLAY_PAGES,
     "listeners": schemas.LISTENERS,
-    "weekly_wrapped": schemas.WEEKLY_WRAPPED,
+    STORED_RECAPS_TABLE: schemas.STORED_RECAPS,
     "templates": schemas.TEMPLATES,
 }
 
@@ -38,5 +40,5 @@ def templates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "templates")
 
 
-def weekly_wrapped(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "weekly_wrapped")
+def stored_recaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, STORED_RECAPS_TABLE)

@@ -9,7 +9,9 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["history", "play_pages", "listeners", "weekly_wrapped", "templates"]
+from encore.sources.tables import STORED_RECAPS_TABLE
+
+TABLES = ["history", "play_pages", "listeners", STORED_RECAPS_TABLE, "templates"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from encore.operators import backfill, recap, stored
 from encore.plans import recaps
+from encore.sources import tables
 from tests.builders import history_df, ts
 from tests.conftest import tables_dir
 
@@ -55,7 +56,7 @@ def test_agreed_and_conflicting_rows(spark):
 def test_drift_on_tables_covers_every_stored_row(spark):
     d = tables_dir("sf0.01")
     drift = recaps.recap_drift(spark, d)
-    wrapped = spark.read.parquet(d + "/weekly_wrapped.parquet")
+    wrapped = tables.stored_recaps(spark, d)
     assert drift.where(F.col("verdict") != "missing").count() == wrapped.count()
     verdicts = {r["verdict"] for r in drift.select("verdict").distinct().collect()}
     assert verdicts <= {"same", "different", "missing", "unreadable", "not_sunday"}
