@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from encore.session import store_once
 
 SPLIT = 256  # favourites of one listener that are paired with all their artists in one group
+PAIRS = 1_000_000  # that one task forms, about
 BLOCK = 64  # neighbours of an artist that are joined to its fans at a time
 
 
@@ -32,11 +33,14 @@ def common_fans(heard: DataFrame, favourites: DataFrame) -> DataFrame:
 
     A listener with very many artists is split: each group of their favourites meets all their
     artists, so no task forms all pairs of one listener."""
-    width = heard.groupBy("user_id").agg(F.ceil(F.count(F.lit(1)) / SPLIT).cast("int").alias("_groups"))
-    spread = heard.join(width, "user_id")
-    ours = spread.join(favourites.select(F.col("artist")).distinct(), "artist", "left_semi").select(
-        "user_id", F.col("artist").alias("favourite"), F.pmod(F.hash("artist"), "_groups").alias("_group")
-    )
+    width = heard.groupBy("user_id").agg(F.count(F.lit(1)).alias("_heard"))
+    spread = heard.join(width.withColumn("_groups", F.ceil(F.col("_heard") / SPLIT).cast("int")), "user_id")
+    ours = store_once(spread.join(favourites.select("artist").distinct(), "artist", "left_semi").select(
+        "user_id", F.col("artist").alias("favourite"), F.pmod(F.hash("artist"), "_groups").alias("_group"), "_heard"
+    ), "fans-of-favourites")
+    # the few rows here grow into many pairs, which the planner cannot see
+    n_pairs = ours.agg(F.coalesce(F.sum("_heard"), F.lit(0))).first()[0]
+    ours = ours.drop("_heard").repartition(1 + n_pairs // PAIRS, "user_id", "_group")
     theirs = spread.select("user_id", "artist", F.explode(F.sequence(F.lit(0), F.col("_groups") - 1)).alias("_group"))
     pairs = ours.join(theirs, ["user_id", "_group"]).where(F.col("favourite") != F.col("artist"))
     return pairs.groupBy("favourite", "artist").agg(F.count(F.lit(1)).alias("common"))
