@@ -36,7 +36,7 @@ _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")  # after an apostrophe: o
 _NEVER = 1 << 40
 
 
-def _byte_letters() -> list[str]:
+def byte_letters() -> list[str]:
     """The printable character that stands for each byte: itself where it is printable and
     not a space, else the next character from U+0100 on."""
     printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
@@ -70,7 +70,7 @@ class Tokenizer:
         self.split_added = regex.compile("(" + "|".join(map(regex.escape, self.added)) + ")") if self.added else None
         names = {i: s for s, i in {**ids, **self.added}.items()}
         self.names = pa.array([names.get(i, "") for i in range(max(names) + 1)])
-        letters = _byte_letters()
+        letters = byte_letters()
         self.inner = np.array([ids[x] for x in letters])
         self.final = np.array([ids[x + end] for x in letters])
         pairs = [pair if isinstance(pair, list) else pair.split(" ") for pair in model["merges"]]
