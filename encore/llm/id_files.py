@@ -16,6 +16,7 @@ import io
 import os
 import zlib
 from collections.abc import Collection, Iterable, Iterator
+from functools import lru_cache
 from typing import BinaryIO
 
 import numpy as np
@@ -25,18 +26,45 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from encore.llm.bpe import ENCODE_BYTES, SharedCodec
+from encore.llm.bpe import ENCODE_BYTES, Codec, Tokenizer
 from encore.llm.texts import blocks
 from encore.session import store_once, table_path, work_path
 
 END_ID = 2
-FILE_BYTES = 32 << 20
+FILE_BYTES = 16 << 20  # a task that reads files through Spark holds some of them whole
+REMEMBERED = 1 << 20
 MARK = b"\x50\x2a\x4d\x18\0\0\0\0"  # a skippable frame without content
 TABLE_MAGIC = b"\x5e\x2a\x4d\x18"
 NO_ID = -(1 << 63)  # in the table: a document without id
 ENTRY = np.dtype([("doc_id", "<i8"), ("size", "<u8"), ("n_tokens", "<u8"), ("crc32", "<u4")])
 
 
+class RememberingCodec(Codec):
+    """Merges each word once and keeps its ids for later texts, up to ``REMEMBERED`` words."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer = tokenizer
+        self._forget()
+
+    def _forget(self) -> None:
+        self.words, self.sizes, self.ids = pa.array([], pa.string()), np.empty(0, np.int64), np.empty(0, np.int64)
+
+    def _word_ids(self, words: pa.StringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        if len(self.words) > REMEMBERED:
+            self._forget()
+        fresh = words.filter(pc.invert(pc.is_in(words, self.words)))
+        sizes, ids = self.tokenizer.merge_words(fresh)
+        self.words = pa.concat_arrays([self.words, fresh])
+        self.sizes, self.ids = np.append(self.sizes, sizes), np.append(self.ids, ids)
+        place = pc.index_in(words, self.words).to_numpy()
+        return (np.cumsum(self.sizes) - self.sizes)[place], self.sizes[place], self.ids
+
+
+@lru_cache(1)
+def _codec(definition: str) -> RememberingCodec:
+    return RememberingCodec(Tokenizer(definition))
+
+
 class IdFile:
     """Reads documents from one open file, whatever it is stored in."""
 
@@ -62,13 +90,16 @@ class IdFile:
         return np.frombuffer(data, "<u4")
 
 
-def encode_frames(documents: DataFrame, codec: SharedCodec, end_id: int = END_ID) -> DataFrame:
+def encode_frames(documents: DataFrame, tokenizer_path: str, end_id: int = END_ID) -> DataFrame:
     """``doc_id, n_tokens, crc32, frame``: the ids of every whole text and ``end_id``, compressed."""
+    with open(tokenizer_path, encoding="utf-8") as file:
+        definition = documents.sparkSession.sparkContext.broadcast(file.read())
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frames = zstandard.ZstdCompressor(write_checksum=True)
+        codec = _codec(definition.value)
         for block in blocks(batches, limit=ENCODE_BYTES):
-            ids = codec.open().encode(block["text"])
+            ids = codec.encode(block["text"])
             values, ends = ids.values.to_numpy().astype("<u4"), ids.offsets.to_numpy()
             texts = [np.append(values[a:b], np.uint32(end_id)).tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True)]
             columns = [pa.array(np.diff(ends) + 1, pa.int64()), pa.array(map(zlib.crc32, texts), pa.int64()), pa.array(map(frames.compress, texts), pa.binary())]
@@ -144,9 +175,8 @@ def id_positions(spark: SparkSession, path: str) -> DataFrame:
         return {"tokens": pa.array([int(file.table["n_tokens"].sum())], pa.int64())}
 
     def content(file: IdFile) -> dict[str, pa.Array]:
-        ids = [file.ids(i) for i in range(len(file.table))]
-        sizes = np.array([len(i) for i in ids], np.int64)
-        checks = pa.array((zlib.crc32(i.tobytes()) for i in ids), pa.int64())
+        read = np.array([(len(ids), zlib.crc32(ids)) for ids in map(file.ids, range(len(file.table)))], np.int64)
+        sizes, checks = read[:, 0], pa.array(read[:, 1])
         return {"doc_id": _doc_ids(file.table), "start": pa.array(np.cumsum(sizes) - sizes), "n_tokens": pa.array(sizes), "ids_crc32": checks}
 
     totals = _read(spark, path, "tokens long", total)
@@ -162,5 +192,5 @@ def documents_in_id_files(spark: SparkSession, tables_dir: str, tokenizer_path:
     documents = spark.read.parquet(table_path(tables_dir, "documents"))
     tokenizer = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     path = work_path(spark, "token-ids")
-    write_id_files(encode_frames(documents, SharedCodec(spark, tokenizer, ["the"])), path)
+    write_id_files(encode_frames(documents, tokenizer), path)
     return id_positions(spark, path)
