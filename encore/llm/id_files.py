@@ -12,7 +12,6 @@ one copy. Its last mark closes the table.
 
 from __future__ import annotations
 
-import io
 import os
 import zlib
 from collections.abc import Collection, Iterable, Iterator
@@ -26,13 +25,14 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from encore.llm.bpe import ENCODE_BYTES, Codec, Tokenizer
+from encore.llm.bpe import Codec, Tokenizer
 from encore.llm.texts import blocks
 from encore.session import store_once, table_path, work_path
 
 END_ID = 2
 FILE_BYTES = 16 << 20  # a task that reads files through Spark holds some of them whole
-REMEMBERED = 1 << 20
+ENCODED_TOGETHER = 3 << 20  # bytes of text
+REMEMBERED = 1 << 19
 MARK = b"\x50\x2a\x4d\x18\0\0\0\0"  # a skippable frame without content
 TABLE_MAGIC = b"\x5e\x2a\x4d\x18"
 NO_ID = -(1 << 63)  # in the table: a document without id
@@ -98,7 +98,7 @@ def encode_frames(documents: DataFrame, tokenizer_path: str, end_id: int = END_I
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frames = zstandard.ZstdCompressor(write_checksum=True)
         codec = _codec(definition.value)
-        for block in blocks(batches, limit=ENCODE_BYTES):
+        for block in blocks(batches, limit=ENCODED_TOGETHER):
             ids = codec.encode(block["text"])
             values, ends = ids.values.to_numpy().astype("<u4"), ids.offsets.to_numpy()
             texts = [np.append(values[a:b], np.uint32(end_id)).tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True)]
@@ -142,7 +142,7 @@ def _read(spark: SparkSession, path: str, schema: str, content) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, data in zip(batch["part"], batch["content"], strict=True):
-                columns = content(IdFile(io.BytesIO(data.as_buffer())))
+                columns = content(IdFile(pa.BufferReader(data.as_buffer())))
                 length = len(next(iter(columns.values())))
                 yield pa.RecordBatch.from_pydict({"part": pa.array([part.as_py()] * length, pa.int64()), **columns})
 

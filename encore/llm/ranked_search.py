@@ -28,7 +28,7 @@ K = 10
 QUERY_CHARS = 1 << 22  # of query texts that are searched for in one pass
 RANGE = 512  # documents that are skipped or scored together
 SHARD_POSTINGS = 1 << 22
-SHORT = 1 / 16  # share of a shard's documents up to which a term is rare
+RARE = 1 / 16  # share of a shard's documents up to which a term is rare
 
 _FOLD = np.full(256, 0x20, np.uint8)
 for first, last in ((0x30, 0x39), (0x41, 0x5A), (0x61, 0x7A), (0x80, 0xFF)):
@@ -141,10 +141,10 @@ class Shard:
         part = slice(self.edges[term], self.edges[term + 1])
         return self.documents[part], self.scores[part] * times
 
-    def best(self, needed: np.ndarray, times: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    def best(self, needed: np.ndarray, times: np.ndarray, k: int, rarity: float = RARE) -> tuple[np.ndarray, np.ndarray]:
         """``doc_ids, scores`` of the ``k`` best documents above 0, equal ones by id."""
         lengths = self.edges[needed + 1] - self.edges[needed]
-        rare = lengths <= SHORT * len(self.doc_ids)
+        rare = lengths <= rarity * len(self.doc_ids)
         lists = [self.posted(t, n) for t, n in zip(needed[~rare], times[~rare], strict=True)]
         short = [self.posted(t, n) for t, n in zip(needed[rare], times[rare], strict=True)]
         if short:
@@ -178,12 +178,12 @@ class Shard:
         return self.doc_ids[documents], best
 
 
-def _search(indexed: DataFrame, queries: Queries, corpus: Corpus, k: int) -> DataFrame:
+def _search(indexed: DataFrame, queries: Queries, corpus: Corpus, k: int, rarity: float) -> DataFrame:
     """Each shard's ``k`` best documents for each query."""
 
     def answer(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
         shard = Shard(batches, corpus)
-        found = [shard.best(*need, k) for need in queries.needs]
+        found = [shard.best(*need, k, rarity) for need in queries.needs]
         items = np.repeat(np.array(queries.items, np.int64), [len(d) for d, _ in found])
         return pa.RecordBatch.from_arrays([pa.array(items), *(pa.array(np.concatenate([f[i] for f in found])) for i in (0, 1))], ["item_id", "doc_id", "score"])
 
@@ -201,18 +201,19 @@ def _search(indexed: DataFrame, queries: Queries, corpus: Corpus, k: int) -> Dat
     return indexed.mapInArrow(run, "item_id long, doc_id long, score long")
 
 
-def ranked_search(documents: DataFrame, queries: DataFrame, k: int = K) -> DataFrame:
+def ranked_search(documents: DataFrame, queries: DataFrame, k: int = K, rarity: float = RARE) -> DataFrame:
     """``item_id, rank, doc_id, score``: the ``k`` best documents (doc_id, text) for every query
     (item_id, text), equal scores by ascending id; fewer if fewer share a term.
 
     All counts are taken over all documents that have a term. Documents without id are counted, but
-    never found; rows that share an id are documents of their own. Other columns are ignored."""
+    never found; rows that share an id are documents of their own. Other columns are ignored.
+    ``rarity`` decides how a term is read, never what is found."""
     spark = documents.sparkSession
     found = spark.createDataFrame([], "item_id long, doc_id long, score long")
     for block in query_blocks(queries):
         indexed = store_once(postings(documents, block.terms), "postings")
         corpus = corpus_statistics(indexed, len(block.terms))
-        found = found.unionAll(_search(indexed.where("doc_id is not null"), block, corpus, k))
+        found = found.unionAll(_search(indexed.where("doc_id is not null"), block, corpus, k, rarity))
     order = Window.partitionBy("item_id").orderBy(F.desc("score"), "doc_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("item_id", "rank", "doc_id", "score")
 
