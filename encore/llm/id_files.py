@@ -31,8 +31,8 @@ from encore.session import store_once, table_path, work_path
 
 END_ID = 2
 FILE_BYTES = 16 << 20  # a task that reads files through Spark holds some of them whole
-ENCODED_TOGETHER = 3 << 20  # bytes of text
-REMEMBERED = 1 << 19
+ENCODED_TOGETHER = 2 << 20  # bytes of text
+REMEMBERED = 1 << 18
 MARK = b"\x50\x2a\x4d\x18\0\0\0\0"  # a skippable frame without content
 TABLE_MAGIC = b"\x5e\x2a\x4d\x18"
 NO_ID = -(1 << 63)  # in the table: a document without id

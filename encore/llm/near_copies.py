@@ -3,8 +3,13 @@
 A text is the bag of its shingles of five words, each weighing its count times its inverse
 document frequency. Consistent weighted sampling draws one shingle from the bag for each of
 ``BANDS * ROWS`` hash functions so that two texts draw the same one with the probability of
-their similarity. Texts that agree on a band of draws are candidates; a candidate becomes a
-link only if the similarity itself reaches the threshold. Links make classes.
+their similarity. Texts that agree on a band of draws form a group of candidates, and all pairs
+within a group are decided by their similarity itself. Links make classes.
+
+Most groups are small and decided whole in one task. A larger one is dealt out in parts. What is
+similar across parts mostly meets in another band's group; then only the texts outside a group's
+largest class are compared with the rest of it, part by part. So a large group of near copies costs
+about as much as its size, and no pair is left out.
 
 Document frequencies are counted over all texts in a fixed number of cells, so that they can be
 sent to every task whatever the corpus.
@@ -16,20 +21,23 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.llm.texts import SpanHasher, blocks, find_words, mix, text_bytes
-from encore.session import checkpoint_root, table_path
+from encore.session import store_once, table_path
 
 SHINGLE, LEAST = 5, 0.8
-BANDS, ROWS = 14, 3  # a pair at the threshold is missed with a probability of 3e-5
-CELLS = 1 << 16
-PART = 200  # texts of one side that are compared at a time under one shingle
+BANDS, ROWS = 14, 3  # a pair at the threshold is missed with a probability of 4e-5
+CELL_BITS = 20
+SLICE = 1 << 12  # cells that are added up together
+PART = 256  # texts of a group that are compared in one task
+PART_SHINGLES = 1 << 21  # and about how many shingles they have
 _DRAWS = np.random.default_rng(11)
-_R = _DRAWS.gamma(2, 1, CELLS).astype(np.float32)
-_LOG_C = np.log(_DRAWS.gamma(2, 1, CELLS)).astype(np.float32)
-_BETA = _DRAWS.random(CELLS).astype(np.float32)
+_R = _DRAWS.gamma(2, 1, 1 << 16).astype(np.float32)
+_LOG_C = np.log(_DRAWS.gamma(2, 1, 1 << 16)).astype(np.float32)
+_BETA = _DRAWS.random(1 << 16).astype(np.float32)
 _TURNS = _DRAWS.integers(1 << 60, 1 << 63, BANDS * ROWS).astype(np.uint64) | np.uint64(1)
 
 
@@ -54,23 +62,31 @@ def _shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
 
 
 def _cell(shingle: np.ndarray) -> np.ndarray:
-    return (shingle >> np.uint64(48)).astype(np.int64)
+    return (shingle >> np.uint64(64 - CELL_BITS)).astype(np.int64)
 
 
 def frequencies(documents: DataFrame) -> np.ndarray:
     """Weights of all cells: the log of all texts over those with a shingle in the cell, plus one."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells, texts = np.zeros(CELLS, np.int64), 0
+        cells, texts = np.zeros(1 << CELL_BITS, np.int64), 0
         for block in blocks(batches):
-            cells += np.bincount(_cell(_shingles(block["text"])[0]), minlength=CELLS)
+            cells += np.bincount(_cell(_shingles(block["text"])[0]), minlength=len(cells))
             texts += len(block)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(-1, CELLS)), pa.array(np.append(texts, cells))], ["cell", "texts"])
+        if texts:
+            slices = [part.tobytes() for part in cells.reshape(-1, SLICE)]
+            yield pa.RecordBatch.from_arrays([pa.array(range(len(slices))), pa.array(slices), pa.array([texts] * len(slices))], ["slice", "counts", "texts"])
+
+    def add(table: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(counts.as_py(), np.int64) for counts in table["counts"])
+        return pa.table({"slice": table["slice"][:1], "counts": pa.array([total.tobytes()]), "texts": [sum(table["texts"].to_pylist())]})
 
-    found = documents.select("text").mapInArrow(count, "cell long, texts long").groupBy("cell").agg(F.sum("texts").alias("texts")).toPandas()
-    counts = np.zeros(CELLS + 1)
-    counts[found["cell"] + 1] = found["texts"]
-    return (np.log((counts[0] + 1) / (np.minimum(counts[1:], counts[0]) + 1)) + 1).astype(np.float32)
+    schema = "slice long, counts binary, texts long"
+    found = documents.select("text").mapInArrow(count, schema).groupBy("slice").applyInArrow(add, schema).collect()
+    counts, texts = np.zeros(((1 << CELL_BITS) // SLICE, SLICE)), 0
+    for number, held, texts in found:
+        counts[number] = np.frombuffer(held, np.int64)
+    return (np.log((texts + 1) / (np.minimum(counts.ravel(), texts) + 1)) + 1).astype(np.float32)
 
 
 def draw_bands(shingles: np.ndarray, weights: np.ndarray, edges: np.ndarray) -> np.ndarray:
@@ -89,92 +105,122 @@ def draw_bands(shingles: np.ndarray, weights: np.ndarray, edges: np.ndarray) ->
     return keys
 
 
-def _signatures(documents: DataFrame, weights: np.ndarray) -> DataFrame:
+def _signatures(documents: DataFrame, weights: Broadcast) -> DataFrame:
+    """``doc_id``, two hashes of all words, the number of different shingles and the band keys."""
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
             shingles, counts, edges, *whole = _shingles(block["text"])
-            full = np.flatnonzero(np.diff(edges))
-            keys = draw_bands(shingles, counts * weights[_cell(shingles)], edges[np.append(full, len(edges) - 1)]) if len(full) else np.empty((0, BANDS), np.uint64)
-            ends = np.append(0, np.cumsum(np.diff(edges) > 0)) * BANDS
+            sizes = np.diff(edges)
+            full = np.flatnonzero(sizes)
+            keys = draw_bands(shingles, counts * weights.value[_cell(shingles)], edges[np.append(full, len(edges) - 1)]) if len(full) else np.empty((0, BANDS), np.uint64)
+            ends = np.append(0, np.cumsum(sizes > 0)) * BANDS
             bands = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys.ravel().view(np.int64)))
-            yield pa.RecordBatch.from_arrays([block["doc_id"], *(pa.array(w.view(np.int64)) for w in whole), bands], ["doc_id", "one", "two", "bands"])
+            yield pa.RecordBatch.from_arrays([block["doc_id"], *(pa.array(w.view(np.int64)) for w in whole), pa.array(sizes), bands], ["doc_id", "one", "two", "size", "bands"])
 
-    return documents.mapInArrow(run, "doc_id long, one long, two long, bands array<long>")
+    return documents.mapInArrow(run, "doc_id long, one long, two long, size long, bands array<long>")
 
 
 def _bags(documents: DataFrame) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
             shingles, counts, edges, *_ = _shingles(block["text"])
-            lists = [pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(x)) for x in (shingles.view(np.int64), counts)]
+            lists = [pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(x)) for x in (shingles.view(np.int64), counts.astype(np.int32))]
             yield pa.RecordBatch.from_arrays([block["doc_id"], *lists], ["doc_id", "shingles", "counts"])
 
-    return documents.mapInArrow(run, "doc_id long, shingles array<long>, counts array<long>")
-
-
-def _openings(bags: DataFrame, weights: np.ndarray) -> DataFrame:
-    """The rarest shingles of every bag, with the bag's weight and what is left from that shingle on.
-
-    All bags order their shingles alike. Whatever two bags share is left from their first common
-    shingle on, so if they are similar, it stands where ``LEAST`` of either's weight is still left."""
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = []
-            for i in range(len(batch)):
-                shingles, counts = (batch[c][i].values.to_numpy() for c in ("shingles", "counts"))
-                each = weights[_cell(shingles.view(np.uint64))]
-                order = np.lexsort((shingles, -each))
-                left = np.cumsum((counts * each)[order][::-1], dtype=np.float64)[::-1]
-                n = np.count_nonzero(left >= LEAST * (1 - 1e-5) * left[0])
-                found.append((shingles[order[:n]], left[:n]))
-            if found:
-                repeats = np.repeat(np.arange(len(batch)), [len(x) for x, _ in found])
-                total = np.repeat([x[0] for _, x in found], [len(x) for x, _ in found])
-                rows = [batch[c].take(pa.array(repeats)) for c in ("doc_id", "class")]
-                rest = [pa.array(np.concatenate([f[k] for f in found])) for k in (0, 1)]
-                yield pa.RecordBatch.from_arrays([*rows, rest[0], pa.array(total), rest[1]], ["doc_id", "class", "shingle", "total", "left"])
-
-    return bags.mapInArrow(run, "doc_id long, class long, shingle long, total double, left double")
-
-
-def _apart(openings: DataFrame) -> DataFrame:
-    """All pairs (a, b) of different classes that can be similar by a shingle of their openings.
-
-    Under a shingle of many texts, those outside its largest class meet all others, so that no class
-    is compared with itself; both sides are dealt out in parts, and each part meets each."""
-    sizes = openings.groupBy("shingle", "class").count().groupBy("shingle")
-    common = sizes.agg(F.sum("count").alias("all"), F.max(F.struct("count", "class")).alias("most")).where(F.col("all") > PART)
-    parts = lambda n: F.ceil(n / PART).cast("int")
-    common = common.select("shingle", F.col("most.class").alias("most"), parts(F.col("all") - F.col("most.count")).alias("rows"), parts(F.col("all")).alias("columns"))
-    dealt = openings.join(F.broadcast(common), "shingle", "left").fillna(1, ["rows", "columns"]).where("rows > 0")
-    own = lambda n: F.pmod(F.xxhash64("doc_id"), F.col(n)).cast("int")
+    return documents.mapInArrow(run, "doc_id long, shingles array<long>, counts array<int>")
+
+
+def candidate_groups(texts: DataFrame) -> DataFrame:
+    """``band, doc_id, parts, part``: the texts (doc_id, size, bands) of every group of candidates and
+    how each is dealt out. Of groups with the same texts one is kept."""
+    drawn = texts.select("doc_id", "size", F.explode("bands").alias("band"))
+    groups = drawn.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("sizes"), F.bit_xor(F.xxhash64("doc_id")).alias("texts"))
+    different = groups.where("n > 1").groupBy("n", "sizes", "texts").agg(F.min("band").alias("band"))
+    parts = F.ceil(F.greatest(F.col("n") / PART, F.col("sizes") / PART_SHINGLES)).cast("int")
+    dealt = drawn.join(different.select("band", parts.alias("parts")), "band")
+    return dealt.select("band", "doc_id", "parts", F.pmod(F.xxhash64("doc_id", "band"), "parts").cast("int").alias("part"))
+
+
+def _shared_weight(left: pa.Table, right: pa.Table, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What every text of one table shares with every one of the other, and the weights of both sides' texts."""
+    sides = []
+    for table in (left, right):
+        shingles, counts = (table[c].combine_chunks().flatten().to_numpy() for c in ("shingles", "counts"))
+        row = np.repeat(np.arange(len(table)), table["shingles"].combine_chunks().value_lengths().to_numpy())
+        each = weights[_cell(shingles.view(np.uint64))].astype(np.float64)
+        sides.append((shingles, counts, row, np.bincount(row, counts * each, len(table))))
+    common = np.intersect1d(sides[0][0], sides[1][0])
+    shared = np.zeros((len(left), len(right)))
+    places = [np.searchsorted(common, shingles) for shingles, *_ in sides]
+    held = [np.flatnonzero(common[np.minimum(at, len(common) - 1)] == side[0]) if len(common) else at[:0] for at, side in zip(places, sides, strict=True)]
+    orders = [found[np.argsort(at[found], kind="stable")] for found, at in zip(held, places, strict=True)]
+    for start in range(0, len(common), SLICE):
+        columns = common[start : start + SLICE]
+        counted = []
+        for order, at, (_, counts, row, _) in zip(orders, places, sides, strict=True):
+            some = order[slice(*np.searchsorted(at[order], (start, start + len(columns))))]
+            matrix = np.zeros((len(left) if row is sides[0][2] else len(right), len(columns)))
+            matrix[row[some], at[some] - start] = counts[some]
+            counted.append(matrix)
+        each = weights[_cell(columns.view(np.uint64))].astype(np.float64)
+        shared += (np.minimum(counted[0], 1) * each) @ np.minimum(counted[1], 1).T
+        for column in np.flatnonzero((counted[0].max(0) > 1) & (counted[1].max(0) > 1)):
+            both = np.minimum(counted[0][:, column, None], counted[1][None, :, column])
+            shared += np.maximum(both - 1, 0) * each[column]
+    return shared, sides[0][3], sides[1][3]
+
+
+def _similar(left: pa.Table, right: pa.Table, weights: np.ndarray) -> np.ndarray:
+    """Which pairs of texts have a weighted Jaccard similarity of ``LEAST`` or more."""
+    shared, one, other = _shared_weight(left, right, weights)
+    return shared >= LEAST * (one[:, None] + other[None, :] - shared) * (1 - 1e-6)
+
+
+def _links_within(groups: DataFrame, bags: DataFrame, weights: Broadcast) -> DataFrame:
+    """Links (a, b) that join all similar texts of each part of a group."""
+
+    def decide(table: pa.Table) -> pa.Table:
+        table = table.sort_by("doc_id")
+        near = _similar(table, table, weights.value)
+        least = np.arange(len(table))
+        while True:  # the least text that a text's neighbours lead to
+            closer = np.where(near, least[None, :], len(table)).min(1)
+            closer = np.minimum(least, closer[closer])
+            if (closer == least).all():
+                break
+            least = closer
+        joined = np.flatnonzero(least < np.arange(len(table)))
+        return pa.table({"a": table["doc_id"].take(pa.array(least[joined])), "b": table["doc_id"].take(pa.array(joined))})
+
+    held = groups.select("band", "part", "doc_id").join(bags, "doc_id")
+    return held.groupBy("band", "part").applyInArrow(decide, "a long, b long")
+
+
+def _links_across(groups: DataFrame, known: DataFrame, bags: DataFrame, weights: Broadcast) -> DataFrame:
+    """Links (a, b) between texts of different classes in groups that were dealt out.
+
+    Those outside a group's largest class meet all its texts, each part of them each part."""
+
+    def decide(table: pa.Table) -> pa.Table:
+        mask = table["outside"].to_numpy(zero_copy_only=False)
+        left, right = table.filter(pa.array(mask)), table.filter(pa.array(~mask))
+        if not len(left) or not len(right):
+            return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
+        classes = left["class"].to_numpy(), right["class"].to_numpy()
+        a, b = np.nonzero(_similar(left, right, weights.value) & (classes[0][:, None] != classes[1][None, :]))
+        return pa.table({"a": classes[0][a], "b": classes[1][b]}).group_by(["a", "b"]).aggregate([])
+
+    member = groups.where("parts > 1").join(known, "doc_id", "left").withColumn("class", F.coalesce("class", "doc_id"))
+    sizes = member.groupBy("band", "class").count().groupBy("band")
+    largest = sizes.agg(F.max(F.struct("count", "class")).alias("most"), F.sum("count").alias("n")).where("most.count < n")
+    rest = F.ceil((F.col("n") - F.col("most.count")) / PART).cast("int")
+    open_ = member.join(largest.select("band", F.col("most.class").alias("most"), rest.alias("rows")), "band")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    fields = ("doc_id", "class", "total", "left")
-    some = dealt.where("most is null or class != most").select("shingle", own("rows").alias("row"), every("columns").alias("column"), *fields)
-    others = dealt.select("shingle", every("rows").alias("row"), own("columns").alias("column"), "most", *(F.col(f).alias(f"{f}_b") for f in fields))
-    enough = F.least("left", "left_b") * (1 + LEAST) >= (F.col("total") + F.col("total_b")) * LEAST * (1 - 1e-5)
-    once = (F.col("doc_id") < F.col("doc_id_b")) | (F.col("class_b") == F.col("most"))
-    met = some.join(others, ["shingle", "row", "column"]).where((F.col("class") != F.col("class_b")) & once & enough)
-    return met.select(F.least("doc_id", "doc_id_b").alias("a"), F.greatest("doc_id", "doc_id_b").alias("b")).distinct()
-
-
-def _verified(pairs: DataFrame, bags: DataFrame, weights: np.ndarray) -> DataFrame:
-    """Those of the pairs (a, b) whose weighted Jaccard similarity reaches ``LEAST``."""
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            near = []
-            for i in range(len(batch)):
-                (some, m), (others, n) = ([batch[c][i].values.to_numpy() for c in names] for names in (("shingles", "counts"), ("shingles_b", "counts_b")))
-                _, at, to = np.intersect1d(some, others, assume_unique=True, return_indices=True)
-                totals = [(c * weights[_cell(s.view(np.uint64))]).sum() for s, c in ((some, m), (others, n))]
-                both = (np.minimum(m[at], n[to]) * weights[_cell(some[at].view(np.uint64))]).sum()
-                near.append(both >= LEAST * (sum(totals) - both) * (1 - 1e-6))
-            yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(near, pa.bool_()))
-
-    right = bags.toDF("b", "shingles_b", "counts_b")
-    return pairs.join(bags.withColumnRenamed("doc_id", "a"), "a").join(right, "b").mapInArrow(run, "a long, b long")
+    row = F.pmod(F.xxhash64("band", "doc_id"), "rows").cast("int")
+    outside = open_.where("class != most").select("band", row.alias("row"), every("parts").alias("part"), "doc_id", "class", F.lit(True).alias("outside"))
+    others = open_.select("band", every("rows").alias("row"), "part", "doc_id", "class", F.lit(False).alias("outside"))
+    return outside.unionAll(others).join(bags, "doc_id").groupBy("band", "row", "part").applyInArrow(decide, "a long, b long")
 
 
 def classes(links: DataFrame) -> DataFrame:
@@ -191,59 +237,26 @@ def classes(links: DataFrame) -> DataFrame:
             return known
 
 
-def _ends(pairs: DataFrame, known: DataFrame) -> DataFrame:
-    """Those of the pairs (a, b) that lie in different classes, with these as ``class_a, class_b``."""
-    return pairs.join(known.toDF("a", "class_a"), "a").join(known.toDF("b", "class_b"), "b").where("class_a != class_b")
-
-
 def near_copies(spark: SparkSession, documents: DataFrame) -> DataFrame:
-    """``doc_id, class, links`` of every document: the least id among its near copies, and how
-    many links of its own were found.
-
-    Texts with the same words are one text; the least id stands for them, and the rest link to it.
-    Every text is compared with the least id of all its groups of candidates. Then, until no pair is
-    left untried, it is compared with the least id of each group that is still in another class, and
-    the classes left in a group are compared with one another in order of their ids. That joins most
-    near copies at little cost. At last, in groups that still hold several classes, every text is
-    compared with all texts of other classes that its rarest shingles do not rule out.
-    Null and empty texts are copies of each other; rows without id are left out."""
-    checkpoint_root(spark)
+    """``doc_id, class`` of every document: the least id among its near copies.
+
+    Texts with the same words are one text, and the least id stands for them. Null and empty texts
+    are copies of each other. Rows without id are in no class and left out; rows that share an id
+    are in one class."""
     texts = documents.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    weights = frequencies(texts)
-    drawn = _signatures(texts, weights).checkpoint()
-    copies = drawn.groupBy("one", "two").agg(F.min("doc_id").alias("a"))
-    same = drawn.select("doc_id", "one", "two").join(copies, ["one", "two"]).select("a", F.col("doc_id").alias("b")).checkpoint()
-    single = drawn.join(copies.select(F.col("a").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    groups = single.select("doc_id", F.explode("bands").alias("band"))
-    within = Window.partitionBy("band").orderBy("doc_id")
-    groups = groups.withColumns({"first": F.first("doc_id").over(within), "next": F.lead("doc_id").over(within)})
-    groups = groups.where((F.col("first") < F.col("doc_id")) | F.col("next").isNotNull()).select("band", "doc_id", "first").checkpoint()
-    bags = _bags(texts.join(groups.select("doc_id").distinct(), "doc_id", "left_semi")).checkpoint()
-    pairs = groups.where("first < doc_id").select(F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct().checkpoint()
-    known = groups.select("doc_id", F.col("doc_id").alias("class")).distinct().checkpoint()
-    untried = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b").checkpoint()
-    tried, links, last = untried, pairs.limit(0), False
-    while not untried.isEmpty():
-        fresh = _verified(untried, bags, weights).checkpoint()
-        if not fresh.isEmpty():
-            links = links.unionAll(fresh)
-            joined = classes(_ends(fresh, known).select(F.col("class_a").alias("a"), F.col("class_b").alias("b")))
-            known = known.join(joined.toDF("class", "least"), "class", "left").select("doc_id", F.coalesce("least", "class").alias("class")).checkpoint()
-        if last:
-            break
-        apart = groups.join(known, "doc_id").groupBy("band", "class").agg(F.max("doc_id").alias("b"))
-        chain = apart.withColumn("a", F.lag("b").over(Window.partitionBy("band").orderBy("b"))).where("a is not null").select("a", "b")
-        untried = _ends(pairs.unionAll(chain), known).select("a", "b").distinct().join(tried, ["a", "b"], "left_anti").checkpoint()
-        if untried.isEmpty():
-            several = groups.join(known, "doc_id").groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
-            open_ = groups.join(several, "band", "left_semi").select("doc_id").distinct().join(known, "doc_id")
-            openings = _openings(bags.join(open_, "doc_id"), weights).checkpoint()
-            untried, last = _apart(openings).join(tried, ["a", "b"], "left_anti").checkpoint(), True
-        tried = tried.unionAll(untried)
-    counts = links.select(F.explode(F.array("a", "b")).alias("a")).groupBy("a").agg(F.count("*").alias("near"))
-    found = same.join(known.toDF("a", "class"), "a", "left").join(counts, "a", "left")
-    own = F.when(F.col("a") == F.col("b"), F.coalesce("near", F.lit(0))).otherwise(F.lit(1))
-    return found.select(F.col("b").alias("doc_id"), F.coalesce("class", "a").alias("class"), own.cast("long").alias("links"))
+    weights = spark.sparkContext.broadcast(frequencies(texts))
+    drawn = store_once(_signatures(texts, weights), "signatures")
+    different = drawn.groupBy("one", "two").agg(F.min(F.struct("doc_id", "size", "bands")).alias("least"))
+    groups = store_once(candidate_groups(different.select("least.*")), "candidates")
+    bags = store_once(_bags(texts.join(groups.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])), "shingles")
+    links = store_once(_links_within(groups, bags, weights), "links")
+    known = classes(links)
+    across = store_once(_links_across(groups, known, bags, weights), "links-across")
+    if not across.isEmpty():
+        known = classes(links.unionAll(across))
+    copies = drawn.join(different.select("one", "two", F.col("least.doc_id").alias("text")), ["one", "two"])
+    found = copies.join(known.toDF("text", "class"), "text", "left").select("doc_id", F.coalesce("class", "text").alias("class"))
+    return found.groupBy("doc_id").agg(F.min("class").alias("class"))
 
 
 def near_copy_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -252,6 +265,6 @@ def near_copy_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, documents: DataFrame) -> DataFrame:
-    """``documents`` with one of each class, that of the least id."""
-    kept = near_copies(spark, documents).where("doc_id = class").select("doc_id")
-    return documents.join(kept, "doc_id", "left_semi")
+    """``documents`` with one of each class, that of the least id; those without id stay."""
+    others = near_copies(spark, documents).where("doc_id != class").select("doc_id")
+    return documents.join(others, "doc_id", "left_anti")
