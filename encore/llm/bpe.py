@@ -24,9 +24,10 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from encore.llm.frequent import most_frequent
 from encore.llm.lexicon import Lexicon, build_lexicon
 from encore.llm.texts import blocks, text_bytes
-from encore.session import table_path
+from encore.session import store_once, table_path
 
 LEXICON_WORDS = 1 << 16
 ENCODE_BYTES = 8 << 20
@@ -247,10 +248,10 @@ class SharedCodec:
 
 
 def frequent_words(documents: DataFrame, most: int = LEXICON_WORDS) -> list[str]:
-    """The ``most`` frequent letter runs of all texts."""
+    """The most frequent letter runs of all texts, at most ``most``."""
     letters = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0)))
     counts = documents.select(letters.alias("word")).groupBy("word").count()
-    return [_normal(r[0]) for r in counts.orderBy(F.desc("count"), "word").limit(most).collect()]
+    return [_normal(r[0]) for r in most_frequent(store_once(counts, "word-counts"), most).collect()]
 
 
 def encode_documents(documents: DataFrame, codec: SharedCodec) -> DataFrame:

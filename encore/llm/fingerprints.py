@@ -64,7 +64,8 @@ def likeness(some: Column, other: Column) -> Column:
 
 def compare_versions(documents: DataFrame) -> DataFrame:
     """Fingerprints of ``text`` and ``edited``, and the likeness of ``text`` to ``edited`` and
-    to ``following``. Null texts count as empty; other columns are kept."""
+    to ``following``. Null texts count as empty; other columns are kept, but those of the new names."""
+    documents = documents.drop("fingerprint", "edited_fingerprint", "near_edited", "near_next")
     prints = documents.withColumns({f"_{name}": winnow(F.col(name)) for name in ("text", "edited", "following")})
     return prints.select(
         *documents.columns,

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from encore.llm.texts import word_count
-from encore.session import checkpoint_root, table_path
+from encore.session import store_once, table_path
 
 BITS = 10  # a histogram has 2**BITS buckets a source
 LEVELS = 4  # the hash has BITS * LEVELS bits
@@ -51,10 +51,14 @@ def _place() -> Column:
 
 
 def _shares(sizes: DataFrame, targets: DataFrame) -> DataFrame:
-    """``_source, source_size, target, _whole, _threshold``: what decides the copies of a source's documents."""
-    places = targets.select(F.col("source").alias("_source"), "source_size", "target", F.floor(F.try_divide("target", "source_size")).alias("_whole"))
+    """``_source, source_size, target, _whole, _threshold``: what decides the copies of a source's documents.
+
+    Each level's budgets and the result, a row for each source, are stored: so the plan stays short, and
+    the result is known to be small where it is joined to documents, however many a source has."""
+    places = store_once(targets.select(F.col("source").alias("_source"), "source_size", "target", F.floor(F.try_divide("target", "source_size")).alias("_whole")), "mix-targets")
     rows = sizes.withColumn("_place", _place())
     budgets = places.select("_source", (F.col("target") - F.coalesce("_whole", F.lit(0)) * F.col("source_size")).alias("_left"), F.lit(0).cast("long").alias("_prefix"))
+    budgets = budgets.where("_left >= 1")  # with less than a word to give, no document is taken once more
     for level in range(1, LEVELS + 1):
         shift = BITS * (LEVELS - level)
         bucket = F.shiftright("_place", shift)
@@ -64,9 +68,9 @@ def _shares(sizes: DataFrame, targets: DataFrame) -> DataFrame:
         running = Window.partitionBy("source").orderBy("_bucket")
         steps = sums.withColumn("_upto", F.sum("_words").over(running)).join(budgets, F.col("source").eqNullSafe(F.col("_source")))
         boundary = steps.where(F.col("_upto") > F.col("_left")).groupBy("source").agg(F.min_by(F.struct("_bucket", (F.col("_left") - F.col("_upto") + F.col("_words")).alias("left")), "_bucket").alias("_at"))
-        budgets = boundary.select(F.col("source").alias("_source"), F.col("_at.left").alias("_left"), F.col("_at._bucket").alias("_prefix"))
+        budgets = store_once(boundary.select(F.col("source").alias("_source"), F.col("_at.left").alias("_left"), F.col("_at._bucket").alias("_prefix")), "mix-budgets")
     threshold = budgets.select(F.col("_source").alias("_s"), F.col("_prefix").alias("_threshold"))
-    return places.join(threshold, F.col("_source").eqNullSafe(F.col("_s")), "left").drop("_s")
+    return store_once(places.join(threshold, F.col("_source").eqNullSafe(F.col("_s")), "left").drop("_s"), "mix-shares")
 
 
 def _copies() -> Column:
@@ -77,31 +81,31 @@ def _copies() -> Column:
 def mix_sources(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     """``sizes`` (doc_id, source, size, and any other columns) with ``source_size, target, copies``.
 
-    ``copies`` says how often the mix takes a document; the words taken of each source miss
+    Columns of these names are replaced. ``copies`` says how often the mix takes a document; the words taken of each source miss
     its target by less than one document. Repeated rows with one id are taken or left
     together. A null id is an id of its own; a null source is a source.
     """
+    sizes = sizes.drop("source_size", "target", "copies")
     mixed = sizes.join(_shares(sizes, targets), F.col("source").eqNullSafe(F.col("_source")), "left")
     return mixed.withColumn("copies", _copies()).drop("_source", "_whole", "_threshold")
 
 
-def document_sizes(spark: SparkSession, documents: DataFrame) -> DataFrame:
+def document_sizes(documents: DataFrame) -> DataFrame:
     """``doc_id, source, size`` in words, stored once so that the texts are read once."""
-    checkpoint_root(spark)
-    return documents.select("doc_id", "source", word_count(F.col("text")).alias("size")).checkpoint()
+    return store_once(documents.select("doc_id", "source", word_count(F.col("text")).alias("size")), "sizes")
 
 
-def repeat_by_mix(spark: SparkSession, documents: DataFrame) -> DataFrame:
+def repeat_by_mix(documents: DataFrame) -> DataFrame:
     """``documents`` as the mix takes them: some not at all, some once, some twice."""
-    sizes = document_sizes(spark, documents)
+    sizes = document_sizes(documents)
     shares = _shares(sizes, source_targets(sizes)).select("_source", "_whole", "_threshold")
-    beside = documents.join(F.broadcast(shares), documents["source"].eqNullSafe(F.col("_source")))
+    beside = documents.join(shares, documents["source"].eqNullSafe(F.col("_source")))
     taken = beside.withColumn("_copies", _copies().cast("int")).where("_copies > 0")
     return taken.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_copies")))).select(*documents.columns)
 
 
 def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of every document a mix of all sources takes, repeats counted."""
-    sizes = document_sizes(spark, spark.read.parquet(table_path(tables_dir, "documents")))
+    sizes = document_sizes(spark.read.parquet(table_path(tables_dir, "documents")))
     mixed = mix_sources(sizes, source_targets(sizes))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))

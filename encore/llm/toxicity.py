@@ -151,15 +151,21 @@ def held_out(doc_id):
 
 def fit(documents: DataFrame, labels: DataFrame) -> Model:
     """Trains on a bounded sample: by label the first ``SAMPLE`` documents in hash
-    order, of those outside the held-out third and within ``SAMPLE_CHARS`` characters."""
+    order, of those outside the held-out third and within ``SAMPLE_CHARS`` characters. One task
+    holds the sample and learns from it; only the model comes to the driver."""
+
+    def learn(sample: pa.Table) -> pa.Table:
+        sample = sample.sort_by("doc_id")
+        model = train(sample["text"].combine_chunks(), sample["toxic"].to_numpy())
+        return pa.table({"evidence": pa.array([model.evidence.tobytes()]), "bias": [model.bias]})
+
     known = labels.where(~held_out(F.col("doc_id")) & F.col("doc_id").isNotNull()).select("doc_id", "toxic")
     fitting = documents.where(F.length("text").between(1, SAMPLE_CHARS)).select("doc_id")
     known = known.join(fitting, "doc_id", "left_semi")
     picks = [known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most) for label, most in SAMPLE.items()]
-    sample = documents.select("doc_id", "text").join(F.broadcast(picks[0].unionAll(picks[1])), "doc_id").select("text", "toxic").toArrow()
-    texts = sample["text"].combine_chunks()
-    texts = texts.combine_chunks() if isinstance(texts, pa.ChunkedArray) else texts
-    return train(texts, sample["toxic"].to_numpy()) if len(texts) else Model(np.zeros(BUCKETS, np.float32), 0.0)
+    sample = documents.select("doc_id", "text").join(F.broadcast(picks[0].unionAll(picks[1])), "doc_id")
+    learned = sample.groupBy().applyInArrow(learn, "evidence binary, bias double").first()
+    return Model(np.frombuffer(learned["evidence"], np.float32), learned["bias"]) if learned else Model(np.zeros(BUCKETS, np.float32), 0.0)
 
 
 def score_documents(documents: DataFrame, model: Model) -> DataFrame:

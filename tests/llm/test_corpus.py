@@ -32,9 +32,9 @@ def test_mix_meets_targets(spark):
 def test_mixed_documents_add_up_to_the_targets(spark):
     rows = [(i, " ".join(["word"] * (1 + i % 9)), f"s{i % 3}") for i in range(900)]
     docs = spark.createDataFrame(rows, DOCS)
-    sizes = mixture.document_sizes(spark, docs)
+    sizes = mixture.document_sizes(docs)
     targets = {r["source"]: (r["source_size"], r["target"]) for r in mixture.source_targets(sizes).collect()}
-    taken = mixture.document_sizes(spark, mixture.repeat_by_mix(spark, docs)).groupBy("source").agg(F.sum("size")).collect()
+    taken = mixture.document_sizes(mixture.repeat_by_mix(docs)).groupBy("source").agg(F.sum("size")).collect()
     assert any(target < size for size, target in targets.values())
     assert {source: abs(words - targets[source][1]) < 9 for source, words in taken} == dict.fromkeys(targets, True)
 
