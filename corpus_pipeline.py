@@ -28,7 +28,7 @@ def take_out_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the mix takes twice come twice."""
-    return mixture.repeat_by_mix(spark, docs)
+    return mixture.repeat_by_mix(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
