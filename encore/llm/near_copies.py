@@ -248,7 +248,9 @@ def near_copies(spark: SparkSession, documents: DataFrame) -> DataFrame:
     drawn = store_once(_signatures(texts, weights), "signatures")
     different = drawn.groupBy("one", "two").agg(F.min(F.struct("doc_id", "size", "bands")).alias("least"))
     groups = store_once(candidate_groups(different.select("least.*")), "candidates")
-    bags = store_once(_bags(texts.join(groups.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])), "shingles")
+    # stored by themselves, the ids are known to be few, and the texts need no shuffle to meet them
+    candidates = store_once(groups.select("doc_id").distinct(), "candidate-ids")
+    bags = store_once(_bags(texts.join(candidates, "doc_id", "left_semi")), "shingles")
     links = store_once(_links_within(groups, bags, weights), "links")
     known = classes(links)
     across = store_once(_links_across(groups, known, bags, weights), "links-across")
