@@ -9,6 +9,8 @@ landmarks at a time finds all its occurrences. Equal stretches are merged where
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import islice
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,19 +24,28 @@ from encore.llm.texts import SpanHasher, blocks, covered, text_bytes
 from encore.session import table_path
 
 WINDOW, SHORT = 100, 24
+LONGEST = 200  # windows in a stretch; text that repeats itself at once makes several
 ARRAY_BYTES = 1 << 20  # text in one suffix array, or one landmark's stretches
 
 
-def _windows(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, SpanHasher, np.ndarray, np.ndarray, np.ndarray]:
-    """Texts' bytes, offsets and hashes; start, document and landmark of each window."""
+class Windows(NamedTuple):
+    data: np.ndarray  # all texts' bytes
+    offsets: np.ndarray  # between the texts
+    spans: SpanHasher
+    short: np.ndarray  # hash of the short substring at each byte
+    start: np.ndarray  # by window, as the next two
+    document: np.ndarray
+    landmark: np.ndarray
+
+
+def _windows(block: pa.RecordBatch) -> Windows:
     data, offsets = text_bytes(block["text"])
     spans = SpanHasher(data)
-    width = WINDOW - SHORT + 1
+    short = spans.every(SHORT)
     if len(data) < WINDOW:
         none = np.empty(0, np.int64)
-        return data, offsets, spans, none, none, none.astype(np.uint64)
-    least = spans(np.arange(len(data) - SHORT + 1), np.arange(SHORT, len(data) + 1))
-    done = 1
+        return Windows(data, offsets, spans, short, none, none, none.astype(np.uint64))
+    least, done, width = short, 1, WINDOW - SHORT + 1
     while done < width:  # minima of twice as many neighbours each time
         step = min(done, width - done)
         least = np.minimum(least[:-step], least[step:])
@@ -42,32 +53,40 @@ def _windows(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, SpanHasher,
     count = np.maximum(np.diff(offsets) - WINDOW + 1, 0)
     document = np.repeat(np.arange(len(count)), count)
     start = np.arange(len(document)) + np.repeat(offsets[:-1] - (np.cumsum(count) - count), count)
-    return data, offsets, spans, start, document, least[start]
+    return Windows(data, offsets, spans, short, start, document, least[start])
 
 
-def _stretches(start: np.ndarray, document: np.ndarray, landmark: np.ndarray) -> np.ndarray:
-    """Where runs of successive windows with one landmark begin."""
-    return np.flatnonzero(np.append(True, (landmark[1:] != landmark[:-1]) | (document[1:] != document[:-1]) | (start[1:] != start[:-1] + 1))[: len(start)])
+def _stretches(windows: Windows) -> tuple[np.ndarray, np.ndarray]:
+    """First and last window of each stretch: successive windows with one landmark, ``LONGEST``
+    at most."""
+    start, document, landmark = windows[-3:]
+    new = (landmark[1:] != landmark[:-1]) | (document[1:] != document[:-1])
+    first = np.flatnonzero(np.append(True, new)[: len(start)])
+    pieces = -(-np.diff(first, append=len(start)) // LONGEST)
+    piece = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+    first = np.repeat(first, pieces) + piece * LONGEST
+    return first, np.append(first[1:], len(start))[: len(first)] - 1
 
 
-def _recurs(spans: SpanHasher, first: np.ndarray, last: np.ndarray, landmark: np.ndarray) -> np.ndarray:
-    """Whether a stretch, given by its first and last window, has its landmark at several
-    places, so that it may repeat within itself."""
-    inside = np.arange(WINDOW - SHORT + 1)
-    places = []
-    for window, steps in ((first, inside), (last, inside[::-1])):
-        at = window[:, None] + steps
-        places.append(window + steps[(spans(at, at + SHORT) == landmark[:, None]).argmax(1)])
-    return places[0] != places[1]
+def _recurs(windows: Windows, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Whether a stretch has its landmark at several places, so that it may repeat within itself."""
+    if not len(first):
+        return np.empty(0, bool)
+    inside = np.lib.stride_tricks.sliding_window_view(windows.short, WINDOW - SHORT + 1)
+    landmark = windows.landmark[first][:, None]
+    begin, end = windows.start[first], windows.start[last]
+    earliest = begin + (inside[begin] == landmark).argmax(1)
+    latest = end + WINDOW - SHORT - (inside[end] == landmark)[:, ::-1].argmax(1)
+    return earliest != latest
 
 
 def _landmarks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches):
-        _, _, spans, start, document, landmark = _windows(block)
-        first = _stretches(start, document, landmark)
-        rows = landmark_rows(block["doc_id"], document[first], landmark[first])
-        last = np.append(first[1:], len(start))[: len(first)] - 1
-        twice = landmark[first[_recurs(spans, start[first], start[last], landmark[first])]]
+        windows = _windows(block)
+        first, last = _stretches(windows)
+        document, landmark = windows.document[first], windows.landmark[first]
+        rows = landmark_rows(block["doc_id"], document, landmark)
+        twice = landmark[_recurs(windows, first, last)]
         again = rows["again"].to_numpy(zero_copy_only=False) | np.isin(rows["landmark"].to_numpy().view(np.uint64), twice)
         yield rows.set_column(2, "again", pa.array(again))
 
@@ -80,19 +99,19 @@ def _shared_stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBa
         block = block.filter(block["shared"].is_valid())
         if not block.num_rows:
             continue
-        data, offsets, spans, start, document, landmark = _windows(block)
-        first = _stretches(start, document, landmark)
-        last = np.append(first[1:], len(start)) - 1
-        wanted = listed(block["shared"], document[first], landmark[first])
+        windows = _windows(block)
+        first, last = _stretches(windows)
+        wanted = listed(block["shared"], windows.document[first], windows.landmark[first])
         first, last = first[wanted], last[wanted]
-        begin, end = start[first], start[last] + WINDOW
-        recurs = _recurs(spans, begin, start[last], landmark[first])
-        ids, within = block["doc_id"].to_numpy()[document[first]], begin - offsets[document[first]]
+        begin, end = windows.start[first], windows.start[last] + WINDOW
+        document, landmark = windows.document[first], windows.landmark[first]
+        recurs = _recurs(windows, first, last)
+        ids, within = block["doc_id"].to_numpy()[document], begin - windows.offsets[document]
         order = np.lexsort((within, ids))  # of equal stretches the earliest stays
-        order = order[np.sort(np.unique(spans(begin, end)[order] ^ landmark[first][order], return_index=True)[1])]
-        raw = data.tobytes()
+        order = order[np.sort(np.unique(windows.spans(begin, end)[order] ^ landmark[order], return_index=True)[1])]
+        raw = windows.data.tobytes()
         texts = [raw[a:b] for a, b in zip(begin[order].tolist(), end[order].tolist(), strict=True)]
-        yield pa.RecordBatch.from_arrays([pa.array(landmark[first][order].view(np.int64)), pa.array(ids[order]), pa.array(within[order]), pa.array(recurs[order]), pa.array(texts, pa.binary())], ["landmark", "doc_id", "start", "recurs", "bytes"])
+        yield pa.RecordBatch.from_arrays([pa.array(landmark[order].view(np.int64)), pa.array(ids[order]), pa.array(within[order]), pa.array(recurs[order]), pa.array(texts, pa.binary())], ["landmark", "doc_id", "start", "recurs", "bytes"])
 
 
 def _earliest(rows: pa.Table) -> pa.RecordBatch:
@@ -127,10 +146,14 @@ def _compare(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     bounds = offsets + np.arange(len(offsets))
     values[bounds[1:] - 1] = 256 + np.arange(len(sizes))
     later = np.zeros(len(values) + 1, np.int64)
-    for length, found in maximal_repeats(values, WINDOW, int(sizes.max())):
-        found = np.sort(found)[1:]
-        np.add.at(later, found, 1)
-        np.add.at(later, found + length - WINDOW + 1, -1)
+    repeats = maximal_repeats(values, WINDOW, int(sizes.max()))
+    while some := list(islice(repeats, 10_000)):
+        count = np.array([len(found) for _, found in some])
+        windows = np.array([length for length, _ in some]) - WINDOW + 1
+        found = np.concatenate([found for _, found in some])
+        earliest = np.minimum.reduceat(found, np.cumsum(count) - count)
+        for at, stop, step in ((found, found + np.repeat(windows, count), 1), (earliest, earliest + windows, -1)):
+            later += step * (np.bincount(at, minlength=len(later)) - np.bincount(stop, minlength=len(later)))
     fresh = np.cumsum(later[:-1]) == 0
     number = np.repeat(np.arange(len(sizes)), sizes + 1)
     fresh &= np.arange(len(values)) <= bounds[number + 1] - 1 - WINDOW
@@ -174,12 +197,15 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
 
     def removed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
-            data, offsets, _, start, document, landmark = _windows(block)
+            windows = _windows(block)
+            data, offsets, start = windows.data, windows.offsets, windows.start
+            first, last = _stretches(windows)
+            shared = listed(block["shared"], windows.document[first], windows.landmark[first])
             fresh = np.zeros(len(data) + 1, np.int64)
             for column, step in (("starts", 1), ("stops", -1)):
                 owner = np.repeat(np.arange(len(block)), pc.fill_null(pc.list_value_length(block[column]), 0).to_numpy(zero_copy_only=False))
                 np.add.at(fresh, block[column].flatten().to_numpy() + offsets[owner], step)
-            repeated = listed(block["shared"], document, landmark) & (np.cumsum(fresh)[start] == 0)
+            repeated = np.repeat(shared, last - first + 1) & (np.cumsum(fresh)[start] == 0)
             gone = covered(start[repeated], WINDOW, len(data))
             opens = gone & np.append(True, ~gone[:-1])[: len(gone)]
             opens[offsets[(offsets < len(data))]] |= gone[offsets[(offsets < len(data))]]

@@ -12,42 +12,63 @@ from collections.abc import Iterator
 import numpy as np
 
 
-def suffix_array(values: np.ndarray, depth: int) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Suffixes in the order of their first ``depth`` values at least, and their ranks by the
-    first 1, 2, 4, ... values. Values are small non-negative integers."""
+def suffix_array(values: np.ndarray, depth: int) -> tuple[np.ndarray, list[tuple[int, np.ndarray]]]:
+    """Suffixes in the order of their first ``depth`` values at least, and codes of growing
+    sizes: two suffixes have the same code of a size if that many first values are equal.
+    Values are small non-negative integers; past the end the code is 0."""
     n = len(values)
-    _, rank = np.unique(values, return_inverse=True)
-    ranks, length = [rank.astype(np.int64)], 1
-    order = np.argsort(rank)
-    while length < depth and n and ranks[-1].max() < n - 1:
-        key = ranks[-1] * (n + 1)
-        key[: n - length] += ranks[-1][length:] + 1
-        order = np.argsort(key)
-        steps = np.append(0, np.cumsum(key[order][1:] != key[order][:-1]))
-        rank = np.empty(n, np.int64)
-        rank[order] = steps
-        ranks.append(rank)
-        length *= 2
-    return order, ranks
+    code, span, size = np.append(values.astype(np.int64) + 1, 0), int(values.max(initial=0)) + 2, 1
+    codes = [(size, code)]
+    while size < depth:
+        times = int(62 / np.log2(span))  # so many codes fit into one number, in their order
+        if times < 2:
+            code = _numbered(code)
+            span = int(code.max()) + 1
+            if span > n:
+                break
+            continue
+        joined = code.copy()
+        for i in range(1, times):
+            joined *= span
+            joined[: max(n - i * size, 0)] += code[i * size : n]
+        code, span, size = joined, span**times, size * times
+        codes.append((size, code))
+    return np.argsort(code[:n]), codes
 
 
-def common_prefixes(order: np.ndarray, ranks: list[np.ndarray]) -> np.ndarray:
-    """The common prefix of each suffix with the one before it in the order; 0 for the first."""
-    n = len(order)
-    common = np.zeros(n, np.int64)
-    for level in reversed(range(len(ranks))):
-        a, b = order[:-1] + common[1:], order[1:] + common[1:]
-        inside = (a < n) & (b < n)
-        same = inside & (ranks[level][np.minimum(a, n - 1)] == ranks[level][np.minimum(b, n - 1)])
-        common[1:] += same << level
+def _numbered(code: np.ndarray) -> np.ndarray:
+    """Codes replaced by 1, 2, ... in their order; the one past the end stays 0."""
+    order = np.argsort(code[:-1])
+    inorder = code[order]
+    number = np.zeros(len(code), np.int64)
+    number[order] = np.cumsum(np.append(1, inorder[1:] != inorder[:-1]))[: len(order)]
+    return number
+
+
+def common_prefixes(order: np.ndarray, codes: list[tuple[int, np.ndarray]], least: int) -> np.ndarray:
+    """The common prefix of each suffix with the one before it in the order; 0 for the first and
+    where it is shorter than ``least``."""
+    common = np.zeros(len(order), np.int64)
+    size, code = next(x for x in reversed(codes) if x[0] <= least)
+    place = np.arange(1, len(order))
+    for shift in [*range(0, least - size, size), least - size]:
+        place = place[code[order[place - 1] + shift] == code[order[place] + shift]]
+    a, b = order[place - 1] + least, order[place] + least
+    for size, code in reversed(codes):
+        more = np.flatnonzero(code[a] == code[b])
+        while len(more):
+            a[more] += size
+            b[more] += size
+            more = more[code[a[more]] == code[b[more]]]
+    common[place] = b - order[place]
     return common
 
 
 def maximal_repeats(values: np.ndarray, least: int, depth: int) -> Iterator[tuple[int, np.ndarray]]:
     """``(length, starts)`` of every repeat of ``least`` values or more that is maximal to both
     sides, with all its occurrences. No repeat may be longer than ``depth``."""
-    order, ranks = suffix_array(values, depth)
-    common = common_prefixes(order, ranks)
+    order, codes = suffix_array(values, depth)
+    common = common_prefixes(order, codes, least)
     before = np.append(-1 - np.arange(1), values)[order] if len(values) else order
     # occurrences lie in one stretch of the array, and are preceded alike if no change falls inside
     changes = np.append(0, np.cumsum((before[1:] != before[:-1]) | (order[1:] == 0) | (order[:-1] == 0)))

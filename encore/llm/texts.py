@@ -93,6 +93,11 @@ class SpanHasher:
     def __call__(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         return mix((self.sums[end] - self.sums[start]) * self.back[start] + (end - start).astype(np.uint64))
 
+    def every(self, size: int) -> np.ndarray:
+        """The same hashes for all spans of ``size`` values, by their start."""
+        sums = self.sums[size:] - self.sums[: max(len(self.sums) - size, 0)]
+        return mix(sums * self.back[: len(sums)] + np.uint64(size))
+
 
 _tables: dict[int, np.ndarray] = {}
 

@@ -57,6 +57,13 @@ def test_bytes(spark):
         assert bytes(got[doc_id]["kept"]) == bytes(b for b, g in zip(data, gone, strict=True) if not g)
 
 
+def test_long_text_that_repeats_itself(spark):
+    rows = [(1, "ab" * 300_000), (2, "ba" * 50_000), (3, "ab" * 70)]
+    got = byte_repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()
+    # two strings of 100 bytes exist; the first text keeps only the byte ahead of their repetition
+    assert [(r["n_bytes"], r["n_removed"], r["n_spans"]) for r in got] == [(600_000, 599_998, 1), (100_000, 100_000, 1), (140, 140, 1)]
+
+
 @pytest.mark.parametrize("find", [word_repeats.remove_repeats, byte_repeats.remove_repeats])
 def test_empty_table_and_extra_columns(spark, find):
     empty = spark.createDataFrame([], "doc_id long, text string, landmark string, shared int")
