@@ -1,10 +1,12 @@
 """Document fingerprints by winnowing, as column expressions.
 
-Every ``GRAM`` successive words are hashed; of every ``WINDOW`` successive hashes the
+A text is read as units: runs of letters, runs of digits, and single other signs. Scripts
+written without spaces between words, such as Chinese, Japanese or Thai, count by character.
+Every ``GRAM`` successive units are hashed; of every ``WINDOW`` successive hashes the
 smallest is kept (of equal ones the rightmost), with its position. Two texts that share a
-run of ``GRAM + WINDOW - 1`` words therefore share a kept hash, and equal texts have equal
-fingerprints. White space does not count. A text with fewer words is one short gram, and
-one with fewer grams one short window; a text without words has an empty fingerprint.
+run of ``GRAM + WINDOW - 1`` units therefore share a kept hash, and equal texts have equal
+fingerprints. White space does not count. A text with fewer units is one short gram, and
+one with fewer grams one short window; a text without units has an empty fingerprint.
 """
 
 from __future__ import annotations
@@ -14,25 +16,26 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from encore.llm.texts import WORD_PATTERN
+GRAM, WINDOW = 3, 4  # the window is a power of two
 
-GRAM, WINDOW = 3, 8  # the window is a power of two
+# letters of scripts that put spaces between words: Latin to Sinhala, Georgian, additions to Latin and Greek, Hangul
+UNIT_PATTERN = r"[A-Za-z\u00C0-\u0DFF\u10A0-\u10FF\u1E00-\u1FFF\uAC00-\uD7A3]+|[0-9]+|[^\x20\x09-\x0D]"
 
 
 def winnow(text: Column) -> Column:
-    """The kept ``(hash, position)`` pairs in order; positions count words from 0.
+    """The kept ``(hash, position)`` pairs in order; positions count units from 0.
 
     A gram's hash and its distance from the text's end are packed into one number, so the
     least number of a window is its smallest hash, of equal ones the rightmost."""
-    words = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD_PATTERN), F.lit(0))
-    hashes = F.transform(words, lambda word: F.xxhash64(word))
+    units = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(UNIT_PATTERN), F.lit(0))
+    hashes = F.transform(units, lambda unit: F.xxhash64(unit))
     packed = _with(hashes, lambda h: _full(F.transform(h, lambda _, i: _gram(h, i)), GRAM))
     width = 1
     while width < WINDOW:  # least of twice as many neighbours each time
         packed = _with(packed, lambda p: F.transform(p, lambda x, i: F.least(x, F.get(p, i + width))))
         width *= 2
     kept = F.array_distinct(_full(packed, WINDOW))
-    return _with(F.size(words), lambda n: F.transform(kept, lambda x: F.struct(F.shiftright(x, 31).alias("hash"), (n - x.bitwiseAND(0x7FFFFFFF)).cast("int").alias("position"))))
+    return _with(F.size(units), lambda n: F.transform(kept, lambda x: F.struct(F.shiftright(x, 31).alias("hash"), (n - x.bitwiseAND(0x7FFFFFFF)).cast("int").alias("position"))))
 
 
 def _gram(hashes: Column, i: Column) -> Column:
