@@ -91,6 +91,14 @@ def test_suggestions_do_not_depend_on_how_listeners_are_split(spark, monkeypatch
     assert got == want and got
 
 
+def test_each_favourite_gets_one_row_of_neighbours_however_many_pairs_there_are(spark):
+    # odd numbers are favourites; 0, 2 and 4 were heard by three, two and one of the fans of 1
+    heard = spark.createDataFrame([(1, [0, 1, 2, 3, 4]), (2, [0, 1, 2]), (3, [0, 1]), (4, [2])], "user_id long, heard array<int>")
+    wanted = spark.createDataFrame([(1, 2), (1, 1), (3, 5)], "favourite int, breadth int")
+    got = {r["favourite"]: (r["near"], r["scores"]) for r in suggestions.closest_artists(heard, wanted, 1).collect()}
+    assert got == {1: ([0, 2, 3], [1.0, 0.5, 1 / 3]), 3: ([4, 0, 1, 2], [1.0, 1 / 3, 1 / 3, 1 / 3])}
+
+
 def one_edit(a, b):
     if len(a) > len(b):
         a, b = b, a
