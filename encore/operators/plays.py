@@ -13,10 +13,11 @@ from encore.schemas import HISTORY_COLUMNS
 def dedup_plays(history: DataFrame) -> DataFrame:
     """One row per distinct play with ``copies``, how often it occurs.
 
-    Grouping compares NULLs as equal and text exactly; the partial aggregate
-    collapses repeats before the shuffle.
+    Grouping compares NULLs as equal and text exactly. Plays are spread by
+    their values first: most occur once, so collapsing them before the shuffle
+    would only hold a whole block of the table in one task's memory.
     """
-    return history.groupBy(*HISTORY_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    return history.repartition(*HISTORY_COLUMNS).groupBy(*HISTORY_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def union_batches(**sources: DataFrame) -> DataFrame:

@@ -63,3 +63,10 @@ def test_copies_collapse_and_append_once(spark, scratch_dir):
     first = history_store.append_history(h, path)
     assert first.count() == h.distinct().count()
     assert history_store.append_history(h, path).count() == 0
+
+
+def test_dedup_holds_no_table_of_plays_before_they_are_spread(spark, capsys):
+    h = history_df(spark, [(1, "S", ts("2025-12-20 10:00"), None, "A")] * 3)
+    plays.dedup_plays(h).explain()
+    plan = capsys.readouterr().out
+    assert plan.rindex("Exchange") > plan.rindex("Aggregate")
