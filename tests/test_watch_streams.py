@@ -1,6 +1,7 @@
 """Sessions and silences from streams that stop, restart and receive rows out of order."""
 
 import datetime as dt
+import json
 import os
 import random
 
@@ -81,3 +82,13 @@ def test_sessions_grow_over_batches_and_are_given_out_once(spark, scratch_dir):
     assert run([150 - 1 + two_days]) == [(0, 2)]
     assert run([150 + two_days]) == [(0, 2), (61, 3)]
     assert run([5000]) == [(0, 2), (61, 3), (600, 1)]
+
+
+def test_sessions_keep_no_state_of_plays_that_are_over(spark, scratch_dir):
+    source, sink, checkpoint = (os.path.join(scratch_dir, name) for name in ("plays", "sink", "cp"))
+    history_df(spark, [(1, "S", after(hours), None, "A") for hours in range(1000)]).write.parquet(source)
+    query = start_listening_sessions(spark, source, sink, checkpoint)
+    query.awaitTermination()
+    written = sum(state["numRowsUpdated"] for run in query.recentProgress for state in json.loads(run.json)["stateOperators"])
+    assert written < 10
+    assert spark.read.parquet(sink).count() == 951  # the last 49 may still go on
